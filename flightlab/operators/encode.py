@@ -110,6 +110,34 @@ def carrier_dictionary(clean: DataFrame) -> DataFrame:
     return build_dictionary(clean, (spec.CARRIER_COLUMN,), spec.CARRIER_COLUMN)
 
 
+def tagged_codes(df: DataFrame, groups: dict[str, Sequence[str]]) -> DataFrame:
+    """Distinct non-null (dictionary, code) pairs of several dictionaries, from one scan.
+
+    `groups` maps a dictionary name to the columns whose values it numbers.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("dictionary"), F.col(c).alias(CODE))
+        for name, cols in groups.items() for c in cols
+    ])
+    return df.select(F.inline(pairs)).where(F.col(CODE).isNotNull()).distinct()
+
+
+def learn_dictionaries(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Airport and carrier dictionaries learned together in one pass over `clean`.
+
+    The distinct codes (a small table at any data size) are checkpointed once and both
+    dictionaries are numbered from them, so the flights are read once instead of twice.
+    """
+    codes = tagged_codes(clean, {"airport": spec.AIRPORT_COLUMNS,
+                                 "carrier": (spec.CARRIER_COLUMN,)}).checkpoint()
+
+    def numbered(name: str, value_name: str) -> DataFrame:
+        ids = dense_ids(codes.where(F.col("dictionary") == name).select(CODE), CODE, "id", 0)
+        return ids.select(F.col(CODE).alias(value_name), "id")
+
+    return numbered("airport", "Origin"), numbered("carrier", spec.CARRIER_COLUMN)
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """`dim` with a broadcast hint when it has at most `max_rows` rows, else as is."""
     return F.broadcast(dim) if dim.count() <= max_rows else dim

@@ -77,8 +77,9 @@ def carrier_dictionary(spark: SparkSession, tables: str) -> DataFrame:
 
 def _learned_dictionaries(spark: SparkSession, clean: DataFrame, name: str):
     folder = new_run_folder(spark, name)
-    airports = save_table(E.airport_dictionary(clean), f"{folder}/airports")
-    carriers = save_table(E.carrier_dictionary(clean), f"{folder}/carriers")
+    airports, carriers = E.learn_dictionaries(clean)
+    airports = save_table(airports, f"{folder}/airports")
+    carriers = save_table(carriers, f"{folder}/carriers")
     return airports, carriers
 
 

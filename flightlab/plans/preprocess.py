@@ -74,8 +74,9 @@ def preprocess(
         learn_from = clean.where(F.col(SPLIT) == "train")
     else:
         learn_from = clean
-    airports = save_table(E.airport_dictionary(learn_from), f"{folder}/dictionaries/airports")
-    carriers = save_table(E.carrier_dictionary(learn_from), f"{folder}/dictionaries/carriers")
+    airports, carriers = E.learn_dictionaries(learn_from)
+    airports = save_table(airports, f"{folder}/dictionaries/airports")
+    carriers = save_table(carriers, f"{folder}/dictionaries/carriers")
     keep = [RECORD_ID, SPLIT] if fit_on == "train" else [RECORD_ID]
     table = FT.feature_table(clean, airports, carriers, keep=keep)
     learn_table = table.where(F.col(SPLIT) == "train") if fit_on == "train" else table
