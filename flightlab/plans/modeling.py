@@ -18,7 +18,7 @@ from flightlab.operators import vectors as V
 from flightlab.operators.split import FOLD, assign_folds
 from flightlab.plans import prepare as PP
 from flightlab.plans.train import prepare_sets, train_family, training_report
-from flightlab.sources.tables import save_table
+from flightlab.sources.tables import read_csv_text, save_table
 from flightlab.sources.workspace import new_run_folder
 
 # Concurrent model fits during grid search. Each fit is itself a distributed job; running
@@ -140,6 +140,16 @@ def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
     return IM.complete_rows(_pruned(spark, tables))
 
 
+def legacy_training_input(spark: SparkSession, tables: str) -> DataFrame:
+    """Train rows of one preprocessing run, filled the way the original training step did.
+
+    Kept so that metrics of new models can be compared with reports made from the
+    original training input; see `legacy_fill` for what that step did to the rows.
+    """
+    run = PP.run_preprocess(spark, tables)
+    return IM.legacy_fill(read_csv_text(spark, run.train_path), spec.NUMERIC_FEATURES)
+
+
 def _numeric_kept(df: DataFrame) -> list:
     return [c for c in IM.feature_columns(df) if spec.feature_role(c) == "numeric"]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -106,3 +107,38 @@ def test_split_and_folds_are_stable_and_cover_rows(spark):
     assert len(folds) == len(rows)
     assert {r["fold"] for r in folds} == set(range(5))
     assert len({r["fold"] for r in folds if r["id"] == 7}) == 1
+
+
+def test_legacy_fill_fills_only_the_last_visited_column(spark):
+    cols = ["Month", "DepDelay", "TaxiOut", "Distance", "ArrDelay"]
+    assert IM.hash_set_visit_order(cols[:4]) == cols[:4]
+    last = [c for c in IM.hash_set_visit_order(cols) if c != "ArrDelay"][-1]
+    rows = [
+        ("1", "2.5", "10", "300", "4"),
+        ("2", None, "12", "200", "5"),
+        ("3", "1.5", None, "100", "6"),
+        ("4", "0.5", "8", None, "7"),
+        (None, "3.5", "9", "250", "8"),
+        ("5", "4.5", "11", "150", None),
+        ("6", "abc", "7", "50", "9"),
+    ]
+    text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    numeric = ["DepDelay", "TaxiOut", "Distance"]
+    got = sorted(tuple(r) for r in IM.legacy_fill(text, numeric).collect())
+
+    def num(v):
+        try:
+            return float(v)
+        except (TypeError, ValueError):
+            return None
+
+    parsed = [tuple(num(v) for v in r) for r in rows]
+    full = [r for r in parsed if None not in r]
+    i = cols.index(last)
+    if last in numeric:
+        mean = sum(r[i] for r in full) / len(full)
+        as_float = struct.unpack("f", struct.pack("f", mean))[0]
+        parsed = [r[:i] + ((as_float if r[i] is None else r[i]),) + r[i + 1:] for r in parsed]
+    want = sorted(r for r in parsed if None not in r)
+    assert got == [tuple(pytest.approx(v) for v in r) for r in want]
+    assert len(got) >= len(full)
