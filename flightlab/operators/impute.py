@@ -144,12 +144,9 @@ def hash_set_visit_order(names: Sequence[str]) -> list[str]:
 
     The set is a 32-way hash trie keyed by the spread hash, five bits per level from the
     lowest; each node yields its own elements in bit order, then its sub-tries in bit
-    order. Sets of at most four elements keep their insertion order instead. The original
-    fill step visited its columns in this order.
+    order. The original fill step visited its columns in this order.
     """
     unique = list(dict.fromkeys(names))
-    if len(unique) <= 4:
-        return unique
 
     def walk(items: list[tuple[int, str]], shift: int) -> list[str]:
         groups: dict[int, list[tuple[int, str]]] = {}
@@ -178,7 +175,10 @@ def legacy_fill(text: DataFrame, numeric: Sequence[str], label: str = spec.LABEL
     parsed = text.select(*[
         (lenient_number(c).cast("float") if c in num else F.col(c)).alias(c) for c in present
     ])
-    visited = [c for c in hash_set_visit_order(present) if c != label]
+    rest = [c for c in present if c != label]
+    # A set built from at most four names keeps their insertion order; a larger one is a
+    # hash trie, and stays one after the label is removed from it.
+    visited = rest if len(present) <= 4 else hash_set_visit_order(rest)
     last = visited[-1] if visited else None
     out = parsed
     if last in num:

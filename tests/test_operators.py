@@ -111,8 +111,7 @@ def test_split_and_folds_are_stable_and_cover_rows(spark):
 
 def test_legacy_fill_fills_only_the_last_visited_column(spark):
     cols = ["Month", "DepDelay", "TaxiOut", "Distance", "ArrDelay"]
-    assert IM.hash_set_visit_order(cols[:4]) == cols[:4]
-    last = [c for c in IM.hash_set_visit_order(cols) if c != "ArrDelay"][-1]
+    last = IM.hash_set_visit_order(cols[:4])[-1]
     rows = [
         ("1", "2.5", "10", "300", "4"),
         ("2", None, "12", "200", "5"),
