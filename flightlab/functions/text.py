@@ -32,24 +32,38 @@ def null_if_missing(c: str | Column) -> Column:
     return F.when(~c.isin(*MISSING_SPELLINGS), c)
 
 
+def _parsed_number(c: Column) -> tuple[Column, Column]:
+    """The text cast to double, and whether it is a decimal number.
+
+    The cast runs first and rejects most other text cheaply; the pattern then only checks
+    text that already parsed, since the cast also takes 'NaN', '1.5d' and '0x1p3'. Every
+    text the pattern accepts parses, so the check equals the pattern alone.
+    """
+    value = c.try_cast("double")
+    return value, value.isNotNull() & c.rlike(NUMBER_PATTERN)
+
+
 def is_number(c: str | Column) -> Column:
     """True when the text is a decimal number; false for other text; null for null."""
-    return _col(c).rlike(NUMBER_PATTERN)
+    c = _col(c)
+    _value, ok = _parsed_number(c)
+    return F.when(c.isNotNull(), ok)
 
 
 def lenient_number(c: str | Column) -> Column:
     """The text parsed as a double, or null when it is null or not a number."""
-    c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    value, ok = _parsed_number(_col(c))
+    return F.when(ok, value)
 
 
 def strict_number(c: str | Column, name: str | None = None) -> Column:
     """The text parsed as a double; null stays null; any other text fails the query."""
     c = _col(c)
+    value, ok = _parsed_number(c)
     label = name or "value"
     return (
         F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+        .when(ok, value)
         .otherwise(
             F.raise_error(F.concat(F.lit(f"not a number in column {label}: '"), c, F.lit("'")))
             .cast("double")
@@ -58,20 +72,24 @@ def strict_number(c: str | Column, name: str | None = None) -> Column:
 
 
 def is_clock(c: str | Column) -> Column:
-    """True when the text is an HHMM clock value of one to four ASCII digits."""
-    return _col(c).rlike(CLOCK_PATTERN)
+    """True when the text is an HHMM clock value of one to four ASCII digits.
+
+    Same as CLOCK_PATTERN, checked as a length and a character set instead of a regex.
+    """
+    c = _col(c)
+    return F.length(c).between(1, 4) & (F.translate(c, "0123456789", "") == "")
 
 
 def clock_hour(c: str | Column) -> Column:
     """Hour of an HHMM value (its number div 100); null unless it is 1-4 digits."""
     c = _col(c)
-    return F.when(c.rlike(CLOCK_PATTERN), (c.cast("int") / 100).cast("int"))
+    return F.when(is_clock(c), (c.cast("int") / 100).cast("int"))
 
 
 def clock_minute(c: str | Column) -> Column:
     """Minute of an HHMM value (its number mod 100); null unless it is 1-4 digits."""
     c = _col(c)
-    return F.when(c.rlike(CLOCK_PATTERN), c.cast("int") % 100)
+    return F.when(is_clock(c), c.cast("int") % 100)
 
 
 def missing_or_nan(c: str | Column) -> Column:

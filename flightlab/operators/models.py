@@ -29,6 +29,13 @@ FAMILIES = (LINEAR, FOREST, BOOSTED)
 # Folds per family.
 FOLDS = {LINEAR: 5, FOREST: 2, BOOSTED: 2}
 
+# Concurrent model fits during grid search, per family. Each fit is itself a distributed
+# job over the persisted training rows; running several at once keeps executors busy
+# between the short per-fit stages. A linear fit is one pass that keeps only a small
+# Gram matrix, so all 12 points of a fold run together; forest fits hold per-node
+# statistics of many trees, so fewer run at once; boosting has one candidate.
+TUNING_PARALLELISM = {LINEAR: 12, FOREST: 4, BOOSTED: 1}
+
 
 @dataclass
 class Family:

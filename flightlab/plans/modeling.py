@@ -21,15 +21,9 @@ from flightlab.plans.train import prepare_sets, train_family, training_report
 from flightlab.sources.tables import read_csv_text, save_table
 from flightlab.sources.workspace import new_run_folder
 
-# Concurrent model fits during grid search. Each fit is itself a distributed job; running
-# a few at once keeps executors busy between the short per-fit stages.
-TUNING_PARALLELISM = 4
-
-
 def _train(spark: SparkSession, tables: str, name: str, **kw):
     run = PP.run_preprocess(spark, tables)
     folder = new_run_folder(spark, f"train-{name}")
-    kw.setdefault("parallelism", TUNING_PARALLELISM)
     return train_family(spark, run, name, folder, **kw)
 
 
@@ -96,7 +90,7 @@ def model_family_comparison(spark: SparkSession, tables: str) -> DataFrame:
     reports = []
     for order, name in enumerate(MD.FAMILIES):
         folder = new_run_folder(spark, f"compare-{name}")
-        result = train_family(spark, run, name, folder, parallelism=TUNING_PARALLELISM)
+        result = train_family(spark, run, name, folder)
         rep = save_table(training_report(result), f"{folder}/report")
         reports.append(rep.select("model", "cv_rmse", "rmse", "mae", "r2", "explained_variance",
                                   "test_rows", F.lit(order).alias("_order")))

@@ -17,7 +17,6 @@ from flightlab.operators import impute as IM
 from flightlab.operators import models as MD
 from flightlab.plans import prepare as PP
 from flightlab.plans.common import table_path
-from flightlab.plans.modeling import TUNING_PARALLELISM
 from flightlab.plans.preprocess import PreprocessRun
 from flightlab.plans.train import train_family
 from flightlab.sources.models import ModelBundle
@@ -70,7 +69,7 @@ def score_departures(departures: DataFrame, run: PreprocessRun, bundle: ModelBun
 def _trained_linear(spark: SparkSession, tables: str):
     run = PP.run_preprocess(spark, tables)
     folder = new_run_folder(spark, "train-linear")
-    result = train_family(spark, run, MD.LINEAR, folder, parallelism=TUNING_PARALLELISM)
+    result = train_family(spark, run, MD.LINEAR, folder)
     return run, folder, result
 
 

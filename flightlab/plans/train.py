@@ -40,28 +40,34 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
 class TrainingSets:
     features: list
     fills: DataFrame
-    train: DataFrame  # filled, labelled, with a fold column; persisted
+    train: DataFrame  # filled, labelled, with a fold column; over `persisted`
     test: DataFrame  # filled, labelled
     train_rows: int
+    persisted: DataFrame  # parsed train rows with their fold
 
     def release(self) -> None:
-        self.train.unpersist()
+        self.persisted.unpersist()
 
 
 def prepare_sets(spark: SparkSession, run: PreprocessRun, folder: str, k: int,
                  label: str = spec.LABEL) -> TrainingSets:
-    """Read both sets strictly, learn fill values on train rows, fill, add folds."""
+    """Read both sets strictly, add folds, learn fill values on train rows, fill.
+
+    The parsed train rows are persisted once with their fold; fill values are learned
+    from that copy, and the fill is a projection over it, so the CSV is parsed once.
+    """
     train_raw = read_feature_csv(spark, run.train_path, strict=True).select(*run.features)
     test_raw = read_feature_csv(spark, run.test_path, strict=True).select(*run.features)
     features = IM.feature_columns(train_raw, label)
-    fills = save_table(IM.fit_fill_values(train_raw, features, label), f"{folder}/fills")
+    base = assign_folds(train_raw, k, key=run.features)
+    base = spread(base, spark.sparkContext.defaultParallelism)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    fills = save_table(IM.fit_fill_values(base.drop(FOLD), features, label), f"{folder}/fills")
     fmap = IM.fill_map(fills)
-    train = assign_folds(IM.apply_fill(train_raw, fmap, label), k, key=run.features)
-    train = spread(train, spark.sparkContext.defaultParallelism)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = IM.apply_fill(base, fmap, label)
     rows = train.count()
     test = IM.apply_fill(test_raw, fmap, label)
-    return TrainingSets(features, fills, train, test, rows)
+    return TrainingSets(features, fills, train, test, rows, base)
 
 
 @dataclass
@@ -81,10 +87,15 @@ class TrainResult:
 
 
 def train_family(spark: SparkSession, run: PreprocessRun, name: str, folder: str,
-                 parallelism: int = 1, normalize: bool = True, label: str = spec.LABEL,
-                 **grid) -> TrainResult:
-    """Cross-validate family `name` on the run's train set, refit the best, save the bundle."""
+                 parallelism: int | None = None, normalize: bool = True,
+                 label: str = spec.LABEL, **grid) -> TrainResult:
+    """Cross-validate family `name` on the run's train set, refit the best, save the bundle.
+
+    `parallelism` is the number of concurrent fits (default: the family's).
+    """
     k = MD.FOLDS[name]
+    if parallelism is None:
+        parallelism = MD.TUNING_PARALLELISM[name]
     sets = prepare_sets(spark, run, folder, k, label)
     try:
         kw = dict(grid)

@@ -48,3 +48,27 @@ def test_strict_number_fails_on_text(spark):
 def test_missing_or_nan(spark):
     df = spark.createDataFrame([(1.0,), (None,), (float("nan"),)], "v double")
     assert [r[0] for r in df.select(T.missing_or_nan(F.col("v"))).collect()] == [False, True, True]
+
+
+def _random_texts(n: int, seed: int = 7) -> list[str]:
+    import random
+    rng = random.Random(seed)
+    alphabet = list("0123456789+-.eE dfxNaI") + ["\t", "\n", "\x0b", "\x01", "٣", " "]
+    out = ["NaN", "Infinity", "-inf", "1.5d", "0x1p3", "1e", "e5", ".e5", "1.e5", "12\n", "\t7\t"]
+    for _ in range(n):
+        out.append("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))))
+    return out
+
+
+def test_number_and_clock_checks_match_their_patterns(spark):
+    import re
+    texts = _random_texts(4000)
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select("v", T.is_number("v"), T.lenient_number("v"), T.is_clock("v")).collect()
+    number = re.compile(T.NUMBER_PATTERN.strip("^$"), re.ASCII)
+    clock = re.compile(T.CLOCK_PATTERN.strip("^$"), re.ASCII)
+    for v, is_num, value, is_clk in rows:
+        want = number.fullmatch(v) is not None
+        assert is_num == want, repr(v)
+        assert value == (float(v) if want else None), repr(v)
+        assert is_clk == (clock.fullmatch(v) is not None), repr(v)
