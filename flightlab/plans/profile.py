@@ -39,6 +39,21 @@ def unseen_codes(spark: SparkSession, tables: str) -> DataFrame:
                            saved_table(spark, tables, "carrier_ids"))
 
 
+def dictionary_growth_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes first seen per delivery month, and those the saved dictionaries lack.
+
+    Tells when the saved dictionaries (and the models trained with them) fall behind the
+    flights that keep landing: a month with new unsaved codes means a refresh is due.
+    """
+    from flightlab.sources.workspace import shared_root
+    shared_root(spark)  # the distinct triples are checkpointed there
+    clean = C.clean_flights(raw_flights(spark, tables), keep=["arrived_at"])
+    saved = {"airport": saved_table(spark, tables, "airport_ids"),
+             "carrier": saved_table(spark, tables, "carrier_ids")}
+    groups = {"airport": spec.AIRPORT_COLUMNS, "carrier": (spec.CARRIER_COLUMN,)}
+    return PR.code_growth(clean, saved, groups)
+
+
 def departure_delay_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Metrics of the forecast 'arrival delay equals departure delay'."""
     nums = C.cast_all_numeric(cleaned(spark, tables)).where(
@@ -109,3 +124,38 @@ DEPARTURE_DELAY_BASELINE_METRICS_SQL = (
     "CASE WHEN var_pop(p) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(p) END AS r2_swapped, "
     "var_pop(y) + (avg(y) - avg(p)) * (avg(y) - avg(p)) AS explained_variance_swapped FROM n"
 )
+
+_MONTH = "CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch(arrived_at) / 86400) AS INTEGER)) AS DATE)"
+
+DICTIONARY_GROWTH_REPORT_SQL = f"""
+WITH c AS (
+  SELECT {_MONTH} AS delivery_month, Origin, Dest, UniqueCarrier
+  FROM ({C.CLEAN_FLIGHTS_WITH_METADATA_SQL}) x),
+seen AS (
+  SELECT 'airport' AS dictionary, Origin AS code, delivery_month FROM c WHERE Origin IS NOT NULL
+  UNION SELECT 'airport', Dest, delivery_month FROM c WHERE Dest IS NOT NULL
+  UNION SELECT 'carrier', UniqueCarrier, delivery_month FROM c WHERE UniqueCarrier IS NOT NULL),
+saved AS (
+  SELECT DISTINCT 'airport' AS dictionary, Origin AS code FROM airport_ids
+  UNION SELECT DISTINCT 'carrier', UniqueCarrier FROM carrier_ids),
+flagged AS (
+  SELECT s.dictionary, s.code, s.delivery_month, v.code IS NOT NULL AS is_saved
+  FROM seen s LEFT JOIN saved v ON s.dictionary = v.dictionary AND s.code = v.code),
+monthly AS (
+  SELECT dictionary, delivery_month, count(*) AS codes_seen,
+         count(*) FILTER (WHERE NOT is_saved) AS unsaved_codes_seen
+  FROM flagged GROUP BY dictionary, delivery_month),
+firsts AS (
+  SELECT dictionary, code, bool_or(is_saved) AS is_saved, min(delivery_month) AS delivery_month
+  FROM flagged GROUP BY dictionary, code),
+fresh AS (
+  SELECT dictionary, delivery_month, count(*) AS new_codes,
+         count(*) FILTER (WHERE NOT is_saved) AS new_unsaved_codes
+  FROM firsts GROUP BY dictionary, delivery_month)
+SELECT m.dictionary, m.delivery_month, m.codes_seen,
+       CAST(coalesce(f.new_codes, 0) AS BIGINT) AS new_codes,
+       CAST(sum(coalesce(f.new_codes, 0)) OVER (PARTITION BY m.dictionary ORDER BY m.delivery_month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS known_codes,
+       m.unsaved_codes_seen, CAST(coalesce(f.new_unsaved_codes, 0) AS BIGINT) AS new_unsaved_codes
+FROM monthly m LEFT JOIN fresh f ON m.dictionary = f.dictionary AND m.delivery_month = f.delivery_month
+"""

@@ -141,3 +141,34 @@ def test_legacy_fill_fills_only_the_last_visited_column(spark):
     want = sorted(r for r in parsed if None not in r)
     assert got == [tuple(pytest.approx(v) for v in r) for r in want]
     assert len(got) >= len(full)
+
+
+def test_code_growth_counts_first_sightings_per_utc_month(spark):
+    import datetime as dt
+    from flightlab.operators import profiling as PF
+
+    utc = dt.timezone.utc
+    jan, jan_late = dt.datetime(2023, 1, 5, tzinfo=utc), dt.datetime(2023, 1, 31, 23, 30, tzinfo=utc)
+    feb, mar = dt.datetime(2023, 2, 1, 0, 15, tzinfo=utc), dt.datetime(2023, 3, 9, tzinfo=utc)
+    rows = [
+        (jan, "AAA", "BBB", "X1"),
+        (jan, "AAA", "BBB", "X1"),  # a repeated row
+        (jan_late, "BBB", None, None),  # null codes are not codes
+        (feb, "CCC", "AAA", "X2"),  # CCC is new, and not in the saved dictionary
+        (mar, "AAA", "AAA", "X1"),  # nothing new
+        (None, "ZZZ", "ZZZ", "X9"),  # no landing time: no delivery month
+    ]
+    clean = spark.createDataFrame(rows, "arrived_at timestamp, Origin string, Dest string, UniqueCarrier string")
+    saved = {"airport": spark.createDataFrame([("AAA", 0), ("BBB", 1)], "Origin string, id int"),
+             "carrier": spark.createDataFrame([("X1", 0)], "UniqueCarrier string, id int")}
+    groups = {"airport": ("Origin", "Dest"), "carrier": ("UniqueCarrier",)}
+    got = {(r[0], r[1].isoformat()): tuple(r[2:]) for r in
+           PF.code_growth(clean, saved, groups).collect()}
+    assert got == {
+        ("airport", "2023-01-01"): (2, 2, 2, 0, 0),
+        ("airport", "2023-02-01"): (2, 1, 3, 1, 1),
+        ("airport", "2023-03-01"): (1, 0, 3, 0, 0),
+        ("carrier", "2023-01-01"): (1, 1, 1, 0, 0),
+        ("carrier", "2023-02-01"): (1, 1, 2, 1, 1),
+        ("carrier", "2023-03-01"): (1, 0, 2, 0, 0),
+    }
