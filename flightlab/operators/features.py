@@ -43,6 +43,20 @@ def compound_delay(clean: DataFrame) -> DataFrame:
     )
 
 
+def numeric_features(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ten numeric features and the label, as doubles, from cleaned flights.
+
+    The same values as in `feature_table`, without the dictionary lookups, which these
+    columns do not need (label correlations are computed from them).
+    """
+    cols = {c: lenient_number(c) for c in ("DepDelay", "Distance", "TaxiOut", spec.LABEL)}
+    for c, (hour, minute) in spec.CLOCK_COLUMNS.items():
+        cols[hour], cols[minute] = clock_hour(c), clock_minute(c)
+    cols[spec.COMPOUND_DELAY] = compound_delay_expr()
+    return clean.select(*keep, *[cols[c].cast("double").alias(c)
+                                 for c in (*spec.NUMERIC_FEATURES, spec.LABEL)])
+
+
 def feature_table(
     clean: DataFrame,
     airports: DataFrame,

@@ -121,23 +121,14 @@ def label_correlation(spark: SparkSession, tables: str) -> DataFrame:
     cleaned flights directly, one scan and one aggregation.
     """
     clean = cleaned(spark, tables)
-    return SEL.label_correlation(_numeric_features(clean))
-
-
-def _numeric_features(clean: DataFrame) -> DataFrame:
-    from flightlab.functions.text import clock_hour, clock_minute, lenient_number
-    cols = {c: lenient_number(c) for c in ("DepDelay", "Distance", "TaxiOut", spec.LABEL)}
-    for c, (h, m) in spec.CLOCK_COLUMNS.items():
-        cols[h], cols[m] = clock_hour(c), clock_minute(c)
-    cols[spec.COMPOUND_DELAY] = FT.compound_delay_expr()
-    return clean.select(*[cols[c].cast("double").alias(c) for c in (*spec.NUMERIC_FEATURES, spec.LABEL)])
+    return SEL.label_correlation(FT.numeric_features(clean))
 
 
 def pruned_feature_table(spark: SparkSession, tables: str) -> DataFrame:
     clean = cleaned(spark, tables)
     airports, carriers = _learned_dictionaries(spark, clean, "pruned-feature-table")
     table = FT.feature_table(clean, airports, carriers)
-    kept = SEL.kept_features(SEL.label_correlation(_numeric_features(clean)))
+    kept = SEL.kept_features(SEL.label_correlation(FT.numeric_features(clean)))
     return SEL.prune_features(table, kept)
 
 

@@ -78,9 +78,9 @@ def preprocess(
     airports = save_table(airports, f"{folder}/dictionaries/airports")
     carriers = save_table(carriers, f"{folder}/dictionaries/carriers")
     keep = [RECORD_ID, SPLIT] if fit_on == "train" else [RECORD_ID]
+    # Correlations need only the numeric features, so this pass skips the lookups.
+    corr = save_table(SEL.label_correlation(FT.numeric_features(learn_from)), f"{folder}/selection")
     table = FT.feature_table(clean, airports, carriers, keep=keep)
-    learn_table = table.where(F.col(SPLIT) == "train") if fit_on == "train" else table
-    corr = save_table(SEL.label_correlation(learn_table), f"{folder}/selection")
     kept = SEL.kept_features(corr)
     pruned = SEL.prune_features(table, kept)
     if fit_on == "all":
