@@ -81,13 +81,16 @@ def fit_fill_values(
     feats = feature_columns(df, label) if features is None else list(features)
     numeric = [c for c in feats if role(c) == "numeric"]
     categorical = [c for c in feats if role(c) == "categorical"]
-    full = complete_rows(df)
-    wide = full.agg(F.count(F.lit(1)).alias("_n"))
-    _require_complete(wide)
+    # One aggregation gives the complete-row count and every mean; its single row comes
+    # to the driver, so the check costs no extra pass over `df`.
+    wide = complete_rows(df).agg(F.count(F.lit(1)).alias("_n"),
+                                 *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(numeric)]).first()
+    if wide["_n"] == 0:
+        raise NoCompleteRowsError("no row is complete in every column; cannot learn fill values")
     parts = []
     if numeric:
-        parts.append(complete_row_means(df, numeric, check=False)
-                     .select("column", F.lit("numeric").alias("role"), F.col("mean").alias("fill")))
+        means = [(c, "numeric", float(wide[f"_m{i}"])) for i, c in enumerate(numeric)]
+        parts.append(df.sparkSession.createDataFrame(means, "column string, role string, fill double"))
     if categorical:
         parts.append(column_mode(value_counts(df, categorical))
                      .select("column", F.lit("categorical").alias("role"), F.col("value").alias("fill")))
