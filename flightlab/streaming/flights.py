@@ -36,6 +36,28 @@ DEPARTURE_FILE_SCHEMA = StructType(
 # Files taken per micro-batch: bounds the size of each batch when a backlog builds up.
 MAX_FILES_PER_TRIGGER = 1000
 
+# Spark's state store settings and the disk-backed provider bundled with Spark SQL.
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def prefer_disk_state(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB unless the session chose a provider itself.
+
+    The default provider holds every state row on the executor heap; state that grows
+    with the number of keys seen (one entry per message id) belongs on executor disk,
+    with only changed entries written to the checkpoint per micro-batch. A provider set
+    in the session is left as it is. The choice is recorded in the query's checkpoint at
+    its first start, so restarts keep the provider the state was written with.
+    Returns the provider in effect.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+        if spark.conf.get(ROCKSDB_CHANGELOG, None) is None:
+            spark.conf.set(ROCKSDB_CHANGELOG, "true")
+    return spark.conf.get(STATE_STORE_PROVIDER)
+
 
 def landed_files(spark: SparkSession, folder: str, schema: StructType,
                  max_files: int = MAX_FILES_PER_TRIGGER, fmt: str = "parquet") -> DataFrame:
@@ -69,8 +91,11 @@ def departure_score_stream(departures: DataFrame, airports: DataFrame, carriers:
 
     Re-sent messages are copies of the first one, so the stream keeps the first row of
     each id. The de-duplication state is keyed by id and spread over the shuffle
-    partitions; it is kept in the checkpoint, so restarts do not re-emit ids.
+    partitions; it is kept in the checkpoint, so restarts do not re-emit ids. Since a
+    re-sent id may arrive at any age, the state has one entry per id ever seen and is
+    kept in the disk-backed state store (see `prefer_disk_state`).
     """
+    prefer_disk_state(departures.sparkSession)
     raw = select_raw_columns(departures, metadata=spec.DEPARTURE_METADATA)
     clean = C.clean_flights(raw, keep=list(spec.DEPARTURE_METADATA)).dropDuplicates([key])
     table = FT.feature_table(clean, airports, carriers, keep=list(spec.DEPARTURE_METADATA))
