@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flightlab.sources.workspace import new_run_folder
 
@@ -37,16 +39,13 @@ def save_and_reread(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_slices(df: DataFrame, schema: str, start: Callable[[], Callable]) -> DataFrame:
+def map_slices(df: DataFrame, schema: str | StructType, start: Callable[[], Callable]) -> DataFrame:
     """Apply a function to slices of df's Arrow batches inside each task.
 
     `start()` runs once per task and returns the function; that takes a record batch of at
     most ROWS_PER_SLICE rows and returns a dict of columns in the order of `schema`.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    parsed = _parse_datatype_string(schema)
+    parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = to_arrow_schema(parsed)
@@ -54,8 +53,9 @@ def map_slices(df: DataFrame, schema: str, start: Callable[[], Callable]) -> Dat
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_SLICE):
                 columns = work(batch.slice(at, ROWS_PER_SLICE))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[f.name], f.type) for f in wanted], schema=wanted)
+                yield pa.RecordBatch.from_arrays([
+                    c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type)
+                    for f in wanted], schema=wanted)
 
     return df.mapInArrow(run, parsed)
 
