@@ -244,14 +244,15 @@ def redact_secrets(docs: DataFrame, network: CharacterNetwork | None = None) ->
     Texts without findings, null ones among them, stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network or default_network())
-    place = docs.columns.index("text")
+    names = docs.columns
+    place = names.index("text")
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:
             texts = batch.column(place).to_pylist()
             found = scan([t or "" for t in texts], shared.value)
             clean = [redact(t, f) if f else t for t, f in zip(texts, found)]
-            return dict(zip(docs.columns, batch.columns)) | {"text": clean}
+            return dict(zip(names, batch.columns)) | {"text": clean}
         return work
 
     return map_slices(docs, docs.schema, start)
