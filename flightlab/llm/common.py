@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +17,9 @@ from flightlab.sources.workspace import new_run_folder
 # A word is a run of anything but these; bytes.split() cuts UTF-8 text at exactly them.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Odd multiplier that spreads the bits of a 64-bit value (the golden ratio's fraction).
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
 # Rows whose text is turned into Python objects at once inside a task.
 ROWS_PER_SLICE = 256
 
@@ -65,15 +69,21 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def window_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """64-bit hashes of every run of `length` neighbouring words."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    n = max(0, len(words) - length + 1)
+    mixed = hashes[:n].copy()
+    for i in range(1, length):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + hashes[i:i + n]
+    return mixed
+
+
 def held_out(doc_id) -> "F.Column":
     """Whether a document is kept from every model: a fifth of all ids."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def crc_of_id(doc_id: int) -> int:
-    return zlib.crc32(str(doc_id).encode())
-
-
 def among(df: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     """Join df with `ids` on `key`; a short id list is broadcast, a long one shuffled."""
     size = ids.limit(BROADCAST_ROWS + 1).count()

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm.common import among, map_slices, read_table, save_and_reread, utf8
+from flightlab.llm.common import MIX, among, map_slices, read_table, save_and_reread, utf8, window_hashes
 from flightlab.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -35,7 +35,6 @@ BLOCK_SHINGLES = 2_000_000
 _random = np.random.default_rng(5)
 _MULTIPLIERS = _random.integers(1, 2**32, BANDS * BAND_VALUES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 2**32, BANDS * BAND_VALUES, dtype=np.uint64).astype(np.uint32)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -49,12 +48,7 @@ def shingles(text: bytes) -> np.ndarray:
         return np.zeros(0, np.uint64)
     if len(words) < SHINGLE_WORDS:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = len(words) - SHINGLE_WORDS + 1
-    mixed = hashes[:n].copy()
-    for i in range(1, SHINGLE_WORDS):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + hashes[i:i + n]
-    return np.unique(mixed)
+    return np.unique(window_hashes(words, SHINGLE_WORDS))
 
 
 def minhash(hashes: np.ndarray) -> np.ndarray:
@@ -71,7 +65,7 @@ def minhash(hashes: np.ndarray) -> np.ndarray:
 def odd_sketch(values: np.ndarray) -> np.ndarray:
     """Parity bitmap of MinHash values: each value flips the bit that it hashes to."""
     place = ((values.astype(np.uint64) + (np.arange(len(values), dtype=np.uint64) << np.uint64(32)))
-             * _MIX >> np.uint64(56)).astype(np.int64)
+             * MIX >> np.uint64(56)).astype(np.int64)
     bits = np.bincount(place, minlength=SKETCH_BITS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm.common import ROWS_PER_SLICE, held_out, map_slices, read_table, utf8
+from flightlab.llm.common import MIX, ROWS_PER_SLICE, held_out, map_slices, read_table, utf8
 
 STEPS, STRIDE = 32, 24
 HIDDEN = 8
@@ -29,7 +29,6 @@ SAMPLE_PER_CLASS = {1: 2_500, 0: 4_000}
 
 # Lower case, with ASCII punctuation as word breaks.
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -37,7 +36,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes ^ (hashes >> np.uint64(31))) * _MIX >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return ((hashes ^ (hashes >> np.uint64(31))) * MIX >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
 
 
 def character_slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,10 +61,20 @@ def character_slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     # A whole word's hash sums its bytes, each times a power that depends on its place.
     at = np.repeat(ends - lengths, lengths)
     power = (np.arange(ends[-1]) - at).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-    whole = np.add.reduceat((joined[:ends[-1]] + np.uint64(7)) * power * power * _MIX, ends - lengths)
+    whole = np.add.reduceat((joined[:ends[-1]] + np.uint64(7)) * power * power * MIX, ends - lengths)
     return _slots(whole), np.concatenate(slots), np.concatenate(owners)
 
 
+def _grouped_slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word slots, sequence slots word by word, and where each word's sequences begin and end."""
+    word, gram, owner = character_slots(words)
+    return word, gram[np.argsort(owner, kind="stable")], np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
+
+
+def _portions(words: list[bytes]) -> list[list[bytes]]:
+    return [words[i:i + 20_000] for i in range(0, len(words), 20_000)]
+
+
 class Evidence:
     """Log-odds of toxic documents per word and per character sequence, from document counts."""
 
@@ -75,9 +84,9 @@ class Evidence:
     @classmethod
     def learn(cls, documents: list[list[bytes]], toxic: np.ndarray) -> Evidence:
         known = {w: i for i, w in enumerate(set(itertools.chain.from_iterable(documents)))}
-        word, gram, owner = character_slots(list(known) or [b""])
-        order = np.argsort(owner, kind="stable")
-        gram, starts = gram[order], np.searchsorted(owner[order], np.arange(len(word) + 1))
+        parts = [_grouped_slots(part) for part in _portions(list(known) or [b""])]
+        word, gram = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        starts = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
         counts = np.zeros((2, 2, 1 << TABLE_BITS))
         for text, label in zip(documents, toxic):
             ids = [known[w] for w in set(text)]
@@ -91,11 +100,11 @@ class Evidence:
 
     def vectors(self, words: list[bytes]) -> np.ndarray:
         """The network's input for each word."""
-        word, gram, owner = character_slots(words)
-        odds = self.grams[gram]
-        order = np.argsort(owner, kind="stable")
-        starts = np.searchsorted(owner[order], np.arange(len(words)))
-        odds = odds[order]
+        return np.concatenate([self._vectors(part) for part in _portions(words)])
+
+    def _vectors(self, words: list[bytes]) -> np.ndarray:
+        word, gram, starts = _grouped_slots(words)
+        odds, starts = self.grams[gram], starts[:-1]
         out = np.empty((len(words), FEATURES), np.float32)
         out[:, 0] = self.words[word]
         out[:, 1] = np.maximum.reduceat(odds, starts)
