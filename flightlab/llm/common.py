@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def save_and_reread(df: DataFrame, name: str) -> DataFrame:
+def save_and_reread(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write df to a fresh folder under the shared checkpoint folder and read it back.
 
     Later steps start from these files, so a lost executor costs no recomputation of
@@ -39,7 +39,7 @@ def save_and_reread(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -69,6 +69,15 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+# Lower case, with ASCII punctuation as word breaks.
+_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text without ASCII punctuation, A-Z in lower case."""
+    return text.translate(_PLAIN).split()
+
+
 def window_hashes(words: list[bytes], length: int) -> np.ndarray:
     """64-bit hashes of every run of `length` neighbouring words."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm.common import MIX, ROWS_PER_SLICE, held_out, map_slices, read_table, utf8
+from flightlab.llm.common import MIX, ROWS_PER_SLICE, held_out, map_slices, plain_words, read_table, utf8
 
 STEPS, STRIDE = 32, 24
 HIDDEN = 8
@@ -27,14 +27,6 @@ GRAM_LENGTHS = (3, 4, 5, 6)
 # At most so many labelled documents of each class are trained on.
 SAMPLE_PER_CLASS = {1: 2_500, 0: 4_000}
 
-# Lower case, with ASCII punctuation as word breaks.
-_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
-
-
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_PLAIN).split()
-
-
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(31))) * MIX >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
 
@@ -240,7 +232,7 @@ class Scorer:
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
         """Probability-like scores, 0.5 and above for toxic texts."""
-        return _sigmoid(self.scale * (self.logits([words_of(t) for t in texts]) - self.shift).astype(np.float64))
+        return _sigmoid(self.scale * (self.logits([plain_words(t) for t in texts]) - self.shift).astype(np.float64))
 
 
 def _fit_network(parts: list[tuple[Scorer, list, np.ndarray]], rounds: int, seed: int) -> Network:
@@ -287,7 +279,7 @@ def train(texts: list[bytes], toxic: list[int], rounds: int = 0, seed: int = 1)
     it thus meets words as it will meet them in new texts. The threshold is set on the same
     halves, where it makes the fewest errors, weighing both classes equally.
     """
-    documents, y = [words_of(t) for t in texts], np.asarray(toxic, np.int64)
+    documents, y = [plain_words(t) for t in texts], np.asarray(toxic, np.int64)
     half = np.random.default_rng(seed).permutation(len(y)) % 2
     parts = []
     for k in (0, 1):
