@@ -77,18 +77,22 @@ def cut_sequences(docs: DataFrame, ranks: str, tokens: int = SEQUENCE_TOKENS) ->
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_SLICE):
                 part = batch.slice(at, ROWS_PER_SLICE)
-                rows = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
-                    padded = np.full(-(-(len(ids) + 1) // tokens) * tokens, end, "<u2")
-                    padded[:len(ids)] = ids
-                    for start in range(0, len(padded), tokens):
-                        rows.append((task, number, doc_id, start, min(tokens, len(ids) + 1 - start),
-                                     padded[start:start + tokens].tobytes()))
-                        number += 1
+                encoded = [encoding.encode_to_numpy(t or "", disallowed_special=()) for t in part.column(1).to_pylist()]
+                sizes = np.array([len(ids) + 1 for ids in encoded])
+                pieces = -(-sizes // tokens)
+                joined = np.full(pieces.sum() * tokens, end, "<u2")
+                for ids, begin in zip(encoded, (np.cumsum(pieces) - pieces) * tokens):
+                    joined[begin:begin + len(ids)] = ids
+                count = int(pieces.sum())
+                starts = (np.arange(count) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * tokens
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.int64()] * 4, pa.binary()))],
+                    [pa.array(np.full(count, task, np.int32)), pa.array(np.arange(number, number + count)),
+                     part.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), pieces))), pa.array(starts),
+                     pa.array(np.minimum(tokens, np.repeat(sizes, pieces) - starts)),
+                     pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(
+                         np.arange(count + 1, dtype=np.int32) * (2 * tokens)), pa.py_buffer(joined)])],
                     ["task", "number", "doc_id", "start", "length", "token_ids"])
+                number += count
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "task int, number long, doc_id long, start long, length long, token_ids binary")
@@ -117,7 +121,8 @@ def in_training_order(docs: DataFrame, ranks: str, key: int = 2024, tokens: int
         return work
 
     placed = map_slices(cut, "slot long, shard long, doc_id long, start long, length long, token_ids binary", start)
-    return placed.repartitionByRange(max(1, -(-count // shard_sequences)), "shard").sortWithinPartitions("slot")
+    # Slots are dense, so every shard is a partition of its own without sampling for ranges.
+    return placed.repartitionById(max(1, -(-count // shard_sequences)), F.col("shard").cast("int")).sortWithinPartitions("slot")
 
 
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
