@@ -44,18 +44,20 @@ class WindowNetwork:
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         """around: a row of classes per offset."""
-        return np.tanh(sum(self.p[0][k][c] for k, c in enumerate(around)))
+        return np.tanh(sum(self.p[0][k].take(c, axis=0) for k, c in enumerate(around)))
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """Of each word of a run of texts; EDGE separates texts and has no meaning itself."""
         padded = np.concatenate([[EDGE] * 2, classes, [EDGE] * 2]).astype(np.intp)
         out = np.empty(len(classes), np.float32)
-        for at in range(0, len(classes), 4_096):
-            n = min(4_096, len(classes) - at)
-            logits = self.hidden([padded[at + 2 + o:at + 2 + o + n] for o in OFFSETS]) @ self.p[1] + self.p[2]
+        weights, ones = np.vstack([self.p[1], self.p[2]]), np.ones(CLASSES, np.float32)
+        for at in range(0, len(classes), BATCH):
+            n = min(BATCH, len(classes) - at)
+            hidden = self.hidden([padded[at + 2 + o:at + 2 + o + n] for o in OFFSETS])
+            logits = np.column_stack([hidden, ones[:1].repeat(n)]) @ weights
             own = logits[np.arange(n), np.minimum(classes[at:at + n], CLASSES - 1)]
             np.exp(logits, out=logits)
-            out[at:at + n] = own - np.log(logits.sum(axis=1))
+            out[at:at + n] = own - np.log(logits @ ones)
         return out
 
     def step(self, around: np.ndarray, target: np.ndarray, memory: list[np.ndarray], rate: float = 0.05) -> None:
