@@ -12,6 +12,7 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,13 @@ class WordTokenizer:
     and remembered. The memory is emptied at MEMORY entries, which changes no result.
     """
 
-    MEMORY = 400_000
+    MEMORY = 800_000
+
+    @staticmethod
+    @lru_cache(maxsize=1)
+    def shared(path: str) -> WordTokenizer:
+        """One tokenizer per worker process, so that tasks find what earlier ones remembered."""
+        return WordTokenizer(path)
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -176,7 +183,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = WordTokenizer.shared(tokenizer)
         base = TaskContext.get().partitionId() << 33
 
         def documents():
