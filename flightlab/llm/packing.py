@@ -8,6 +8,7 @@ keeps the levels spread out, so a fitting gap is at hand for later documents of
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 import zlib
 from collections import deque
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlab.llm.common import ROWS_PER_SLICE, read_table, utf8
 
 WINDOW = 2048
+
+# ASCII punctuation that ends a run of letters; an apostrophe may begin a unit with letters.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 END_ID = 1
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -56,17 +60,25 @@ class WordTokenizer:
         self.alphabet = {b: 256 + i for i, b in enumerate(others)}
 
     def _encode(self, chunk: bytes) -> bytes:
+        """Ids of one chunk.
+
+        Letters, and the marks after them, are units of their own to the tokenizer. Letters in their
+        normal form can go straight to its merge table, which is much quicker than the full way.
+        """
+        letters = chunk.rstrip(MARKS)
+        if letters and letters != chunk and letters.decode().isalpha():
+            for part in (letters, marks := chunk[len(letters):]):
+                if part not in self.known:
+                    self.known[part] = self._encode(part)
+            return self.known[letters] + self.known[marks]
         text = chunk.decode()
-        body, mark = (text[:-1], text[-1]) if text[-1:] in (".", ",") else (text, "")
-        if body.isalpha() and body == body.lower() and unicodedata.is_normalized("NFC", body):
-            # One run of letters is one unit to the merge table; the full pipeline is slower.
-            ids = [t.id for t in self.model.tokenize(
-                body.encode().decode("latin-1").translate(self.alphabet))]
-            if mark:
-                ids += self.tokenizer.encode(mark, add_special_tokens=False).ids
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            if not text.isascii():
+                text = chunk.decode("latin-1").translate(self.alphabet)
+            ids = [t.id for t in self.model.tokenize(text)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian 32-bit numbers."""
