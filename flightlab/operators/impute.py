@@ -125,50 +125,12 @@ def apply_fill(df: DataFrame, fills: dict[str, float], label: str = spec.LABEL,
 
 # --- The original training fill, kept for comparing with old reports -------------------
 
-def _java_string_hash(s: str) -> int:
-    """Java's String.hashCode as a signed 32-bit int."""
-    h = 0
-    for ch in s.encode("utf-16-be").decode("utf-16-be"):
-        h = (31 * h + ord(ch)) & 0xFFFFFFFF
-    return h
-
-
-def _spread_hash(h: int) -> int:
-    """The bit spreading applied to a hash code before it places an element in a hash trie."""
-    m = 0xFFFFFFFF
-    h = (h + (~(h << 9) & m)) & m
-    h ^= h >> 14
-    h = (h + (h << 4)) & m
-    return h ^ (h >> 10)
-
-
-def hash_set_visit_order(names: Sequence[str]) -> list[str]:
-    """The order in which an immutable hash set of these names is visited.
-
-    The set is a 32-way hash trie keyed by the spread hash, five bits per level from the
-    lowest; each node yields its own elements in bit order, then its sub-tries in bit
-    order. The original fill step visited its columns in this order.
-    """
-    unique = list(dict.fromkeys(names))
-
-    def walk(items: list[tuple[int, str]], shift: int) -> list[str]:
-        groups: dict[int, list[tuple[int, str]]] = {}
-        for h, n in items:
-            groups.setdefault((h >> shift) & 31, []).append((h, n))
-        own = [g[0][1] for _, g in sorted(groups.items()) if len(g) == 1]
-        nested = [walk(g, shift + 5) if shift < 30 else sorted(n for _, n in g)
-                  for _, g in sorted(groups.items()) if len(g) > 1]
-        return own + [n for sub in nested for n in sub]
-
-    return walk([(_spread_hash(_java_string_hash(n)), n) for n in unique], 0)
-
-
-def legacy_fill(text: DataFrame, numeric: Sequence[str], label: str = spec.LABEL) -> DataFrame:
+def legacy_fill(text: DataFrame, numeric: Sequence[str], last: str = "UniqueCarrier_t") -> DataFrame:
     """Training rows as the original fill step produced them, from a text feature table.
 
     The original step parsed numeric features as 32-bit floats and meant to fill every
-    feature, but each pass restarted from the unfilled rows, so only the last column it
-    visited was filled: with its complete-row mean when numeric, otherwise with a word
+    feature, but each pass restarted from the unfilled rows, so only the `last` column it
+    visited was filled (the carrier id, for the features that pruning usually keeps): with its complete-row mean when numeric, otherwise with a word
     that later parsed as null. Every column was then parsed as double and any row with a
     null or NaN was dropped. The result is therefore the complete rows, plus the rows
     whose only gap is in that last column when it is numeric.
@@ -178,11 +140,6 @@ def legacy_fill(text: DataFrame, numeric: Sequence[str], label: str = spec.LABEL
     parsed = text.select(*[
         (lenient_number(c).cast("float") if c in num else F.col(c)).alias(c) for c in present
     ])
-    rest = [c for c in present if c != label]
-    # A set built from at most four names keeps their insertion order; a larger one is a
-    # hash trie, and stays one after the label is removed from it.
-    visited = rest if len(present) <= 4 else hash_set_visit_order(rest)
-    last = visited[-1] if visited else None
     out = parsed
     if last in num:
         mean = complete_rows(parsed).agg(F.avg(last)).first()[0]

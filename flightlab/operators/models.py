@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +29,14 @@ FAMILIES = (LINEAR, FOREST, BOOSTED)
 # Folds per family.
 FOLDS = {LINEAR: 5, FOREST: 2, BOOSTED: 2}
 
-# Concurrent model fits during grid search, per family. Each fit is itself a distributed
-# job over the persisted training rows; running several at once keeps executors busy
-# between the short per-fit stages. A linear fit is one pass that keeps only a small
-# Gram matrix, so all 12 points of a fold run together; forest fits hold per-node
-# statistics of many trees, so fewer run at once; boosting has one candidate.
-TUNING_PARALLELISM = {LINEAR: 12, FOREST: 4, BOOSTED: 1}
+# Model fits at a time during grid search. Each fit is itself a distributed job over the
+# persisted training rows; callers may ask for more at once.
+TUNING_PARALLELISM = 1
+
+# Linear fits run to their optimum. Elastic nets creep towards it over thousands of steps, but a
+# step works on the small Gram matrix that one pass over the rows has gathered.
+LINEAR_TOLERANCE = 1e-13
+LINEAR_MAX_STEPS = 20_000
 
 
 @dataclass
@@ -55,7 +57,7 @@ def linear_family(features: Sequence[str], normalize: bool = True, label: str =
     if normalize:
         stages.append(l1_normalizer())
         feats = NORM_FEATURES
-    lr = LinearRegression(featuresCol=feats, labelCol=label)
+    lr = LinearRegression(featuresCol=feats, labelCol=label, tol=LINEAR_TOLERANCE, maxIter=LINEAR_MAX_STEPS)
     grid = (ParamGridBuilder().addGrid(lr.regParam, list(reg_params))
             .addGrid(lr.fitIntercept, list(intercepts))
             .addGrid(lr.elasticNetParam, list(mixes)).build())
@@ -95,12 +97,27 @@ def rmse_evaluator(label: str = spec.LABEL) -> RegressionEvaluator:
 
 
 def cross_validator(fam: Family, k: int, label: str = spec.LABEL, parallelism: int = 1) -> CrossValidator:
-    """k-fold search over the family's grid; folds are read from the `fold` column."""
-    return CrossValidator(estimator=fam.pipeline, estimatorParamMaps=fam.grid,
+    """k-fold search over the family's grid on rows that already hold its vectors.
+
+    Folds are read from the `fold` column.
+    """
+    return CrossValidator(estimator=fam.pipeline.getStages()[-1], estimatorParamMaps=fam.grid,
                           evaluator=rmse_evaluator(label), numFolds=k, foldCol=FOLD,
                           parallelism=parallelism)
 
 
+def with_vectors(fam: Family, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`keep` columns and the vectors the family's regressor reads."""
+    *steps, regressor = fam.pipeline.getStages()
+    return PipelineModel(steps).transform(df).select(*keep, regressor.getFeaturesCol())
+
+
+def whole_pipeline(fam: Family, tuned: CrossValidatorModel) -> CrossValidatorModel:
+    """The tuned model with the vector steps before it, so that it scores plain feature rows."""
+    tuned.bestModel = PipelineModel([*fam.pipeline.getStages()[:-1], tuned.bestModel])
+    return tuned
+
+
 def grid_scores(spark, fam: Family, avg_metrics: Sequence[float]) -> DataFrame:
     """One row per grid point: its parameters and avg_rmse."""
     rows = []

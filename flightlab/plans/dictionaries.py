@@ -1,9 +1,9 @@
 """Dictionary refresh: merge saved code dictionaries with the codes seen in new flights.
 
 Saved ids never change, including those of codes no longer seen; new codes get ids
-after the largest saved id of their kind, densely in ascending code order. The merged
-rows are checkpointed before the saved dictionaries are overwritten, so the write never
-reads the folder it replaces.
+after the largest saved id of their kind, densely in ascending code order. Saved files are
+never rewritten: a refresh adds one file with the new codes, so the old dictionary stays
+readable if it is interrupted.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ from flightlab.plans.common import cleaned, saved_table
 def refresh_dictionaries(
     spark: SparkSession, clean: DataFrame, airports_path: str, carriers_path: str
 ) -> DataFrame:
-    """Merge and overwrite both saved dictionaries; return kind, code, id, is_new."""
+    """Add codes seen in `clean` to both saved dictionaries; return kind, code, id, is_new."""
+    seen = E.tagged_codes(clean, {"airport": spec.AIRPORT_COLUMNS, "carrier": (spec.CARRIER_COLUMN,)}).checkpoint()
     merged = []
-    for kind, path, columns, value in (
-        ("airport", airports_path, spec.AIRPORT_COLUMNS, "Origin"),
-        ("carrier", carriers_path, (spec.CARRIER_COLUMN,), spec.CARRIER_COLUMN),
-    ):
-        saved = spark.read.parquet(path)
-        m = E.merge_dictionary(saved, E.distinct_codes(clean, columns), value).checkpoint()
-        m.select(F.col(E.CODE).alias(value), "id").write.mode("overwrite").parquet(path)
+    for kind, path, value in (("airport", airports_path, "Origin"), ("carrier", carriers_path, spec.CARRIER_COLUMN)):
+        codes = seen.where(F.col("dictionary") == kind).select(E.CODE)
+        m = E.merge_dictionary(spark.read.parquet(path), codes, value).checkpoint()
+        new = m.where("is_new").select(F.col(E.CODE).alias(value), "id")
+        if not new.isEmpty():
+            # One file appears at once or not at all; new codes are few.
+            new.coalesce(1).write.mode("append").parquet(path)
         merged.append(m.select(F.lit(kind).alias("kind"), E.CODE, "id", "is_new"))
     return merged[0].unionByName(merged[1])
 

@@ -126,12 +126,13 @@ def label_preview(spark: SparkSession, tables: str) -> DataFrame:
 # --- Imputation and single fits over the whole pruned feature table ------------------
 
 def _pruned(spark: SparkSession, tables: str) -> DataFrame:
+    """The pruned feature table, saved for jobs that pass over it more than once."""
     folder = new_run_folder(spark, "pruned-features")
     return save_table(PP.pruned_feature_table(spark, tables), f"{folder}/features")
 
 
 def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return IM.complete_rows(_pruned(spark, tables))
+    return IM.complete_rows(PP.pruned_feature_table(spark, tables))
 
 
 def legacy_training_input(spark: SparkSession, tables: str) -> DataFrame:
@@ -181,12 +182,12 @@ def impute_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
-    df = _pruned(spark, tables)
+    df = PP.pruned_feature_table(spark, tables)
     return V.assemble_features(df, IM.feature_columns(df))
 
 
 def l1_normalize(spark: SparkSession, tables: str) -> DataFrame:
-    df = _pruned(spark, tables)
+    df = PP.pruned_feature_table(spark, tables)
     return V.l1_normalize(df, IM.feature_columns(df))
 
 
@@ -213,7 +214,8 @@ def linear_fit_elastic_net(spark: SparkSession, tables: str) -> DataFrame:
     """Elastic net (regParam 0.01, mix 0.5) on L1-scaled filled rows: named coefficients."""
     from pyspark.ml.regression import LinearRegression
     lr = LinearRegression(featuresCol=V.NORM_FEATURES, labelCol=spec.LABEL, regParam=0.01,
-                          elasticNetParam=0.5, fitIntercept=True, tol=1e-10, maxIter=1000)
+                          elasticNetParam=0.5, fitIntercept=True, tol=MD.LINEAR_TOLERANCE,
+                          maxIter=MD.LINEAR_MAX_STEPS)
     df, feats, model = _single_fit(spark, tables, lr, True)
     df.unpersist()
     return MD.named_coefficients(spark, model, feats)

@@ -91,19 +91,24 @@ def train_family(spark: SparkSession, run: PreprocessRun, name: str, folder: str
                  label: str = spec.LABEL, **grid) -> TrainResult:
     """Cross-validate family `name` on the run's train set, refit the best, save the bundle.
 
-    `parallelism` is the number of concurrent fits (default: the family's).
+    `parallelism` is the number of concurrent fits (default: one).
     """
     k = MD.FOLDS[name]
     if parallelism is None:
-        parallelism = MD.TUNING_PARALLELISM[name]
+        parallelism = MD.TUNING_PARALLELISM
     sets = prepare_sets(spark, run, folder, k, label)
     try:
         kw = dict(grid)
         if name == MD.LINEAR:
             kw["normalize"] = normalize
         fam = MD.family(name, sets.features, label=label, **kw)
-        cv = MD.cross_validator(fam, k, label, parallelism)
-        model = cv.fit(sets.train)
+        # Filling, assembling and scaling learn nothing during tuning: they run once, not per fit.
+        vectors = MD.with_vectors(fam, sets.train, [label, FOLD]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tuned = MD.cross_validator(fam, k, label, parallelism).fit(vectors)
+        finally:
+            vectors.unpersist()
+        model = MD.whole_pipeline(fam, tuned)
         bundle = ModelBundle(name, sets.features, label, model, sets.fills)
         bundle.save(f"{folder}/bundle")
         return TrainResult(fam, bundle, list(model.avgMetrics), sets.train_rows, sets.test)

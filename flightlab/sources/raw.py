@@ -8,6 +8,7 @@ optional ones read as null when absent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,27 @@ def select_raw_columns(
     return df.select(*proj, *[F.col(k) for k in keep])
 
 
+def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV files as text, each value in the column that its own file's header names.
+
+    Spark gives all files of one scan the first header's order. So the headers are read first,
+    and files with the same one are scanned together; columns that a file lacks are null.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"))
+    headers = (lines.where("start = 0").withColumn("line", F.monotonically_increasing_id())
+               .groupBy("file").agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect())
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    if len(headers) < 2:
+        return reader.csv(path)
+    out = None
+    for row in headers:
+        part = reader.csv([unquote(f) for f in row["files"]]).select("*", "_metadata")
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def read_flight_records(
     spark: SparkSession,
     path: str,
@@ -69,15 +91,15 @@ def read_flight_records(
 ) -> DataFrame:
     """Read raw flight records from Parquet or header CSV with a fixed all-text schema.
 
-    CSV is read with a header and without type inference, so every column is text and
-    only the header is sampled. With `with_record_id`, a `record_id` column holds a hash
+    CSV is read without type inference, so every column is text, and by the names in each
+    file's own header. With `with_record_id`, a `record_id` column holds a hash
     of the source file and the record's position: its row number for Parquet, so the
     id is the same however the scan is split into tasks; for CSV, which has no row
     number, the scan position, stable for the same files and split settings. The id
     never depends on record values.
     """
     if fmt == "csv":
-        df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+        df = read_csv_by_name(spark, path)
     elif fmt == "parquet":
         df = spark.read.parquet(path)
     else:

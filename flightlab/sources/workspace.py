@@ -12,6 +12,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_made: list[str] = []
+
+
 class NoSharedFolderError(RuntimeError):
     """The session names no shared checkpoint folder."""
 
@@ -32,4 +35,20 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one run of a job, under the shared root."""
-    return f"{shared_root(spark)}/flightlab-runs/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/flightlab-runs/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(folder)
+    return folder
+
+
+def remove_run_folders(spark: SparkSession) -> int:
+    """Delete the run folders that this process has made; returns how many there were.
+
+    Call it when the results have been stored elsewhere: DataFrames over these folders, saved
+    models included, cannot be read afterwards.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += path.getFileSystem(conf).delete(path, True)
+    return removed

@@ -10,6 +10,10 @@ other; nothing is dropped for its age.
 
 from __future__ import annotations
 
+import csv
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,13 +63,47 @@ def prefer_disk_state(spark: SparkSession) -> str:
     return spark.conf.get(STATE_STORE_PROVIDER)
 
 
+def landed_csv_files(spark: SparkSession, folder: str, schema: StructType,
+                     required=spec.REQUIRED_COLUMNS, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A stream of the rows of header CSV files, each read by the names in its own header.
+
+    A file that lacks a required column fails the stream. Where a file does not name them,
+    `batch_file` is its path and a timestamp column the time it landed; other columns are
+    null. Spark's CSV stream goes by position, so Arrow's reader parses each file whole: a
+    delivery should fit in a task's memory.
+    """
+    files = (spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", max_files)
+             .load(folder).select("value", F.col("_metadata.file_path").alias("file"),
+                                  F.col("_metadata.file_modification_time").alias("landed")))
+    names = schema.names
+    times = [f.name for f in schema if isinstance(f.dataType, TimestampType)]
+
+    def parse(batches):
+        for batch in batches:
+            for text, file, landed in zip(*(batch.column(i) for i in range(3))):
+                data = text.as_buffer()
+                header = next(csv.reader([bytes(data[:1 << 20]).decode(errors="ignore").splitlines()[0]]), [])
+                if lacking := [c for c in required if c not in header]:
+                    raise ValueError(f"delivery file {file} lacks required columns: {', '.join(lacking)}")
+                table = arrow_csv.read_csv(pa.BufferReader(data), convert_options=arrow_csv.ConvertOptions(
+                    column_types={c: pa.string() for c in header}, null_values=[""], strings_can_be_null=True,
+                    quoted_strings_can_be_null=False))
+                rows = len(table)
+                filled = {"batch_file": file.as_py(), **{t: landed.as_py().isoformat(sep=" ") for t in times}}
+                yield from pa.table({c: table[c] if c in header else pa.array([filled.get(c)] * rows, pa.string())
+                                     for c in names}).to_batches()
+
+    text = StructType([StructField(c, StringType()) for c in names])
+    return files.mapInArrow(parse, text).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+
+
 def landed_files(spark: SparkSession, folder: str, schema: StructType,
                  max_files: int = MAX_FILES_PER_TRIGGER, fmt: str = "parquet") -> DataFrame:
     """A stream of the rows of files landing in `folder`, oldest file first."""
+    if fmt == "csv":
+        return landed_csv_files(spark, folder, schema, max_files=max_files)
     reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
               .option("latestFirst", "false"))
-    if fmt == "csv":
-        reader = reader.option("header", "true")
     return reader.format(fmt).load(folder)
 
 

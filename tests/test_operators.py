@@ -111,7 +111,7 @@ def test_split_and_folds_are_stable_and_cover_rows(spark):
 
 def test_legacy_fill_fills_only_the_last_visited_column(spark):
     cols = ["Month", "DepDelay", "TaxiOut", "Distance", "ArrDelay"]
-    last = IM.hash_set_visit_order(cols[:4])[-1]
+    last = "Distance"
     rows = [
         ("1", "2.5", "10", "300", "4"),
         ("2", None, "12", "200", "5"),
@@ -123,7 +123,7 @@ def test_legacy_fill_fills_only_the_last_visited_column(spark):
     ]
     text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     numeric = ["DepDelay", "TaxiOut", "Distance"]
-    got = sorted(tuple(r) for r in IM.legacy_fill(text, numeric).collect())
+    got = sorted(tuple(r) for r in IM.legacy_fill(text, numeric, last).collect())
 
     def num(v):
         try:
