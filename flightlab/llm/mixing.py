@@ -16,6 +16,9 @@ from flightlab.llm.common import WORD_PATTERN, read_table, save_and_reread
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
+# Quality weights from 0.05 to 1 spread keys very differently; see mix_sources.
+WEIGHT_LADDER = (1.0, 0.5, 0.2, 0.1, 0.05)
+
 # Documents of a source whose keys are sorted together; larger sources get more key ranges.
 ROWS_PER_RANGE = 20_000
 
@@ -89,9 +92,11 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column,
                     F.ceil(F.col("docs") / ROWS_PER_RANGE).alias("ranges"))
             .withColumn("budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")))
     plan = save_and_reread(plan, "mix-plan")
-    # 1 - exp(-key) spreads the keys of weight-1 documents evenly over the ranges.
+    # 1 - exp(-w * key) spreads the keys of documents of weight w evenly from 0 to 1. The mean over a
+    # ladder of weights keeps every range within a few times its share, whatever the mix of weights.
+    spread = sum(1 - F.exp(-F.col("key") * w) for w in WEIGHT_LADDER) / len(WEIGHT_LADDER)
     keyed = (slim.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-             .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges"))))
+             .withColumn("range", F.floor(spread * F.col("ranges"))))
     sums = keyed.groupBy("source", "range", "budget").agg(F.sum("size").alias("range_size"))
     upto = Window.partitionBy("source").orderBy("range")
     ends = (sums.withColumn("before", F.sum("range_size").over(upto) - F.col("range_size"))
