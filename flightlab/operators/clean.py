@@ -81,6 +81,11 @@ CLEAN_FLIGHTS_SQL = (
     f"SELECT {S.columns(spec.CLEAN_COLUMNS)} FROM ({CLEAN_FLIGHTS_WITH_METADATA_SQL}) c"
 )
 
+CLEAN_FLIGHTS_WITH_YEAR_SQL = (
+    f"SELECT Year, {S.columns(spec.CLEAN_COLUMNS)} FROM (SELECT Year, {_NORMALIZED} FROM flight_records) n "
+    f"WHERE {S.lenient_number('Cancelled')} = 0"
+)
+
 DROP_LEAKAGE_COLUMNS_SQL = (
     f"SELECT batch_file, arrived_at, {S.columns(spec.REQUIRED_COLUMNS)} FROM flight_records"
 )

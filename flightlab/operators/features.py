@@ -153,7 +153,13 @@ CARRIER_DICTIONARY_SQL = (
 _AIRPORT_IDS_LEARNED = f"SELECT Origin AS code, id FROM ({AIRPORT_DICTIONARY_SQL}) d"
 _CARRIER_IDS_LEARNED = f"SELECT UniqueCarrier AS code, id FROM ({CARRIER_DICTIONARY_SQL}) d"
 
-FEATURE_TABLE_SQL = _feature_select(_AIRPORT_IDS_LEARNED, _CARRIER_IDS_LEARNED, C.CLEAN_FLIGHTS_SQL)
+
+def learned_feature_select(source: str, keep: str = "") -> str:
+    """DuckDB text of the feature table over `source`, with dictionaries learned from all flights."""
+    return _feature_select(_AIRPORT_IDS_LEARNED, _CARRIER_IDS_LEARNED, source, keep)
+
+
+FEATURE_TABLE_SQL = learned_feature_select(C.CLEAN_FLIGHTS_SQL)
 
 STABLE_FEATURE_TABLE_SQL = _feature_select(
     "SELECT Origin AS code, id FROM airport_ids",

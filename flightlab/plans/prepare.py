@@ -14,6 +14,7 @@ from flightlab import spec
 from flightlab.operators import clean as C
 from flightlab.operators import encode as E
 from flightlab.operators import features as FT
+from flightlab.operators import rotation as RO
 from flightlab.operators import selection as SEL
 from flightlab.operators.split import SPLIT, split_sizes
 from flightlab.plans.common import cleaned, raw_flights, saved_table
@@ -108,6 +109,13 @@ def feature_table(spark: SparkSession, tables: str) -> DataFrame:
     return FT.feature_table(clean, airports, carriers)
 
 
+def inbound_delay_feature_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature table with how late each aircraft's previous flight arrived."""
+    flights = C.clean_flights(raw_flights(spark, tables), keep=["Year"])
+    airports, carriers = _learned_dictionaries(spark, flights, "inbound-delay")
+    return RO.inbound_delay_features(flights, airports, carriers)
+
+
 def stable_feature_table(spark: SparkSession, tables: str) -> DataFrame:
     """The feature table encoded with the saved dictionaries, so ids match between runs."""
     return FT.feature_table(cleaned(spark, tables), saved_table(spark, tables, "airport_ids"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from flightlab import spec
 from flightlab.functions import sql as S
 from flightlab.operators import clean as C
+from flightlab.operators import features as FT
 from flightlab.operators import profiling as PR
 from flightlab.operators.metrics import regression_metrics
 from flightlab.plans.common import cleaned, raw_flights, saved_table, table_path
+from flightlab.sources.raw import select_raw_columns
 
 
 def cancellation_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,6 +41,14 @@ def unseen_codes(spark: SparkSession, tables: str) -> DataFrame:
                            saved_table(spark, tables, "carrier_ids"))
 
 
+def feature_shift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each numeric take-off feature of the departure feed has moved from the history."""
+    history = FT.numeric_features(cleaned(spark, tables))
+    departures = select_raw_columns(spark.read.parquet(table_path(tables, "departures")), metadata=["msg_id"])
+    feed = FT.numeric_features(C.clean_flights(departures, keep=["msg_id"]), keep=["msg_id"])
+    return PR.distribution_shift(history, feed.dropDuplicates(["msg_id"]), spec.NUMERIC_FEATURES)
+
+
 def dictionary_growth_report(spark: SparkSession, tables: str) -> DataFrame:
     """Codes first seen per delivery month, and those the saved dictionaries lack.
 

@@ -40,15 +40,19 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def delete_folder(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder on whatever file system it is. Only for folders that the caller has made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def remove_run_folders(spark: SparkSession) -> int:
     """Delete the run folders that this process has made; returns how many there were.
 
     Call it when the results have been stored elsewhere: DataFrames over these folders, saved
     models included, cannot be read afterwards.
     """
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     removed = 0
     while _made:
-        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
-        removed += path.getFileSystem(conf).delete(path, True)
+        removed += delete_folder(spark, _made.pop())
     return removed
