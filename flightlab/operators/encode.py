@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -65,22 +65,16 @@ def code_counts(clean: DataFrame, column: str = spec.CARRIER_COLUMN) -> DataFram
     )
 
 
-def dense_ids(
-    values: DataFrame,
-    value: str = CODE,
-    id_col: str = "id",
-    start: int = 0,
-    id_type: str = "int",
-) -> DataFrame:
-    """Number distinct `value`s densely from `start` in ascending order.
+def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str = "id", start: int = 0) -> DataFrame:
+    """`df` with its rows numbered from `start`, without gaps, in ascending `order`.
 
-    The input must hold each value once. The numbered rows are checkpointed so that the
-    range partitioning, which is sampled, is fixed before offsets are computed from it.
+    The numbered rows are checkpointed so that the range partitioning, which is sampled,
+    is fixed before offsets are computed from it.
     """
-    ordered = values.select(value).repartitionByRange(value).sortWithinPartitions(value)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     tagged = ordered.select(
-        value,
+        *df.columns,
         F.shiftright(mid, _ROW_BITS).alias("_task"),
         mid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_pos"),
     ).checkpoint()
@@ -88,10 +82,24 @@ def dense_ids(
     before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return tagged.join(F.broadcast(offsets), "_task").select(
-        value, (F.col("_off") + F.col("_pos") + F.lit(start)).cast(id_type).alias(id_col)
+        *df.columns, (F.col("_off") + F.col("_pos") + F.lit(start)).alias(id_col)
     )
 
 
+def dense_ids(
+    values: DataFrame,
+    value: str = CODE,
+    id_col: str = "id",
+    start: int = 0,
+    id_type: str = "int",
+) -> DataFrame:
+    """Number distinct `value`s densely from `start` in ascending order.
+
+    The input must hold each value once.
+    """
+    return number_rows(values.select(value), [value], id_col, start).withColumn(id_col, F.col(id_col).cast(id_type))
+
+
 def build_dictionary(
     df: DataFrame, columns: Sequence[str], value_name: str, id_type: str = "int"
 ) -> DataFrame:

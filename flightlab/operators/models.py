@@ -66,6 +66,12 @@ def linear_family(features: Sequence[str], normalize: bool = True, label: str =
     return Family(LINEAR, Pipeline(stages=stages + [lr]), grid, cols)
 
 
+def ridge_regression(label: str = spec.LABEL) -> LinearRegression:
+    """One ridge-penalised least-squares fit on L1-scaled vectors."""
+    return LinearRegression(featuresCol=NORM_FEATURES, labelCol=label, regParam=0.1, elasticNetParam=0.0,
+                            fitIntercept=True)
+
+
 def forest_family(features: Sequence[str], label: str = spec.LABEL, seed: int = spec.MODEL_SEED,
                   trees=(5, 20, 50), depths=(2, 5, 10), bins=(5, 10, 20)) -> Family:
     """Random forest on unscaled vectors; grid numTrees x maxDepth x maxBins."""

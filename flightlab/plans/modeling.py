@@ -15,12 +15,15 @@ from flightlab import spec
 from flightlab.operators import impute as IM
 from flightlab.operators import models as MD
 from flightlab.operators import vectors as V
-from flightlab.operators.split import FOLD, assign_folds
+from flightlab.operators.importance import permutation_importance
+from flightlab.operators.split import FOLD
 from flightlab.plans import prepare as PP
 from flightlab.plans.train import prepare_sets, train_family, training_report
+from flightlab.sources.models import ModelBundle
 from flightlab.sources.tables import read_csv_text, save_table
 from flightlab.sources.workspace import new_run_folder
 
+
 def _train(spark: SparkSession, tables: str, name: str, **kw):
     run = PP.run_preprocess(spark, tables)
     folder = new_run_folder(spark, f"train-{name}")
@@ -100,6 +103,15 @@ def model_family_comparison(spark: SparkSession, tables: str) -> DataFrame:
     return allrep.withColumn("best", F.row_number().over(w) == 1).drop("_order")
 
 
+def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """Features of the tuned forest by how much its hold-out error grows when each is shuffled."""
+    run = PP.run_preprocess(spark, tables)
+    folder = new_run_folder(spark, "forest-importance")
+    test = train_family(spark, run, MD.FOREST, folder).test
+    bundle = ModelBundle.load(spark, f"{folder}/bundle")
+    return permutation_importance(bundle.model, test, bundle.features, bundle.label)
+
+
 def cv_fold_assignment(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per fold of the 5-fold assignment over the linear training rows."""
     run = PP.run_preprocess(spark, tables)
@@ -202,10 +214,7 @@ def _single_fit(spark: SparkSession, tables: str, estimator, normalize: bool):
 
 def linear_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Ridge regression (regParam 0.1) on L1-scaled filled rows: named coefficients."""
-    from pyspark.ml.regression import LinearRegression
-    lr = LinearRegression(featuresCol=V.NORM_FEATURES, labelCol=spec.LABEL, regParam=0.1,
-                          elasticNetParam=0.0, fitIntercept=True)
-    df, feats, model = _single_fit(spark, tables, lr, True)
+    df, feats, model = _single_fit(spark, tables, MD.ridge_regression(), True)
     df.unpersist()
     return MD.named_coefficients(spark, model, feats)
 

@@ -7,6 +7,7 @@ optional ones read as null when absent.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -59,23 +60,41 @@ def select_raw_columns(
     return df.select(*proj, *[F.col(k) for k in keep])
 
 
-def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
+def delivery_name(path: str = "_metadata.file_path") -> Column:
+    """The delivery a file belongs to: NAME if it lies in a folder `batch_file=NAME`, else its path."""
+    def decoded(c):
+        return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    file = decoded(F.col(path))
+    folder = F.regexp_extract(file, "/batch_file=([^/]+)/", 1)
+    return F.when(folder == "", file).otherwise(decoded(folder))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Header CSV files as text, each value in the column that its own file's header names.
 
     Spark gives all files of one scan the first header's order. So the headers are read first,
-    and files with the same one are scanned together; columns that a file lacks are null.
+    and files with the same one are scanned together. Empty fields and columns that a file lacks
+    are null; a file that lacks a `required` column fails the read. Quotes inside quoted fields are
+    doubled. Files without a `batch_file` column get their delivery's name there.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("start"))
     headers = (lines.where("start = 0").withColumn("line", F.monotonically_increasing_id())
                .groupBy("file").agg(F.min_by("value", "line").alias("header"))
                .groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect())
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
-    if len(headers) < 2:
+    reader = spark.read.options(header=True, inferSchema=False, escape='"')
+    if not headers:
         return reader.csv(path)
     out = None
     for row in headers:
-        part = reader.csv([unquote(f) for f in row["files"]]).select("*", "_metadata")
+        names = next(csv.reader([row["header"]]), [])
+        if lacking := [c for c in required if c not in names]:
+            raise MissingColumnsError(f"{unquote(min(row['files']))} lacks required columns: {', '.join(lacking)}")
+        part = reader.csv([unquote(f) for f in row["files"]])
+        values = [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in part.columns]
+        if "batch_file" not in part.columns:
+            values.insert(0, delivery_name().alias("batch_file"))
+        part = part.select(*values, "_metadata")
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
@@ -99,7 +118,7 @@ def read_flight_records(
     never depends on record values.
     """
     if fmt == "csv":
-        df = read_csv_by_name(spark, path)
+        df = read_csv_by_name(spark, path, required)
     elif fmt == "parquet":
         df = spark.read.parquet(path)
     else:

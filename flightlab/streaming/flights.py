@@ -25,7 +25,7 @@ from flightlab.operators import features as FT
 from flightlab.operators import impute as IM
 from flightlab.operators import models as MD
 from flightlab.sources.models import ModelBundle
-from flightlab.sources.raw import select_raw_columns
+from flightlab.sources.raw import delivery_name, select_raw_columns
 
 # Fixed schemas of landed files: delivery metadata, then the 29 raw text columns.
 FLIGHT_FILE_SCHEMA = StructType(
@@ -68,12 +68,12 @@ def landed_csv_files(spark: SparkSession, folder: str, schema: StructType,
     """A stream of the rows of header CSV files, each read by the names in its own header.
 
     A file that lacks a required column fails the stream. Where a file does not name them,
-    `batch_file` is its path and a timestamp column the time it landed; other columns are
+    `batch_file` is its delivery's name and a timestamp column the time it landed; other columns are
     null. Spark's CSV stream goes by position, so Arrow's reader parses each file whole: a
     delivery should fit in a task's memory.
     """
     files = (spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", max_files)
-             .load(folder).select("value", F.col("_metadata.file_path").alias("file"),
+             .load(folder).select("value", delivery_name().alias("file"),
                                   F.col("_metadata.file_modification_time").alias("landed")))
     names = schema.names
     times = [f.name for f in schema if isinstance(f.dataType, TimestampType)]
@@ -87,7 +87,7 @@ def landed_csv_files(spark: SparkSession, folder: str, schema: StructType,
                     raise ValueError(f"delivery file {file} lacks required columns: {', '.join(lacking)}")
                 table = arrow_csv.read_csv(pa.BufferReader(data), convert_options=arrow_csv.ConvertOptions(
                     column_types={c: pa.string() for c in header}, null_values=[""], strings_can_be_null=True,
-                    quoted_strings_can_be_null=False))
+                    quoted_strings_can_be_null=True))
                 rows = len(table)
                 filled = {"batch_file": file.as_py(), **{t: landed.as_py().isoformat(sep=" ") for t in times}}
                 yield from pa.table({c: table[c] if c in header else pa.array([filled.get(c)] * rows, pa.string())

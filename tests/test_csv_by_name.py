@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -41,6 +42,32 @@ def test_batch_reads_every_file_by_its_own_header(spark, deliveries):
     assert ids.count() == 4
 
 
+def test_text_comes_back_unchanged_and_empty_fields_are_null(spark, scratch):
+    columns = list(spec.RAW_FLIGHT_COLUMNS)
+    values = ['a "b" c', "back\\slash", 'end\\', " padded ", "1,2", "NA", '"', "\\\"", "#x"]
+    folder = os.path.join(scratch, "batch_file=in%2F2023+1%2Fa.csv")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "part.csv"), "w", newline="") as f:
+        rows = csv.writer(f)
+        rows.writerow(columns)
+        rows.writerow(values + ["x"] * (len(columns) - len(values)))
+        f.write('"",' + "," * (len(columns) - 2) + "y\n")
+    want = sorted([("in/2023+1/a.csv", *values, *["x"] * (len(columns) - len(values))),
+                   ("in/2023+1/a.csv", *[None] * (len(columns) - 1), "y")], key=str)
+    batch = read_flight_records(spark, scratch, fmt="csv")
+    assert sorted(map(tuple, batch.collect()), key=str) == want
+    stream = ST.landed_files(spark, scratch, ST.FLIGHT_FILE_SCHEMA, fmt="csv")
+    ST.run_available(stream, f"{scratch}-s/rows", f"{scratch}-s/checkpoint")
+    streamed = spark.read.parquet(f"{scratch}-s/rows").select(*batch.columns)
+    assert sorted(map(tuple, streamed.collect()), key=str) == want
+
+
+def test_one_file_without_a_required_column_fails_the_load(spark, deliveries):
+    _deliver(deliveries, "d.csv", [c for c in spec.RAW_FLIGHT_COLUMNS if c != "Origin"], [5])
+    with pytest.raises(MissingColumnsError, match="d.csv lacks required columns: Origin"):
+        read_flight_records(spark, deliveries, fmt="csv")
+
+
 def test_batch_fails_without_a_required_column(spark, scratch):
     _deliver(scratch, "a.csv", [c for c in spec.RAW_FLIGHT_COLUMNS if c != "Origin"], [1])
     with pytest.raises(MissingColumnsError):
