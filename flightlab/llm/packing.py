@@ -36,10 +36,11 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space.
 
     Such a tokenizer treats each chunk between spaces by itself, so chunks are encoded once
-    and remembered. The memory is emptied at MEMORY entries, which changes no result.
+    and remembered. At MEMORY entries they become the older half of the memory, from which
+    chunks that come again return and the others are dropped; this changes no result.
     """
 
-    MEMORY = 800_000
+    MEMORY = 200_000
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -53,6 +54,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         # The byte-level alphabet: printable bytes stand for themselves, the others for
         # the characters from 256 on.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -67,10 +69,7 @@ class WordTokenizer:
         """
         letters = chunk.rstrip(MARKS)
         if letters and letters != chunk and letters.decode().isalpha():
-            for part in (letters, marks := chunk[len(letters):]):
-                if part not in self.known:
-                    self.known[part] = self._encode(part)
-            return self.known[letters] + self.known[marks]
+            return self._recall(letters) + self._recall(chunk[len(letters):])
         text = chunk.decode()
         if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
             if not text.isascii():
@@ -80,6 +79,15 @@ class WordTokenizer:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _recall(self, chunk: bytes) -> bytes:
+        ids = self.known.get(chunk)
+        if ids is None:
+            ids = self.older.get(chunk)
+            if ids is None:
+                ids = self._encode(chunk) if chunk else b""
+            self.known[chunk] = ids
+        return ids
+
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         # Lower case saves memory entries, but would make a special token of "<|ENDOFTEXT|>".
@@ -89,11 +97,8 @@ class WordTokenizer:
             return b"".join([known[c] for c in chunks])
         except KeyError:
             if len(known) > self.MEMORY:
-                known.clear()
-            for c in chunks:
-                if c not in known:
-                    known[c] = self._encode(c) if c else b""
-            return b"".join([known[c] for c in chunks])
+                self.known, self.older = {}, known
+            return b"".join([self._recall(c) for c in chunks])
 
 
 class LevelArray:
