@@ -25,6 +25,17 @@ def test_ids_equal_the_tokenizers_own(tokenizers):
         assert np.frombuffer(mine(text.encode()), "<u4").tolist() == want, text[:40]
 
 
+def test_a_full_word_memory_changes_no_id(tokenizers, monkeypatch):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    monkeypatch.setattr(WordTokenizer, "MEMORY", 3)
+    small, theirs = WordTokenizer(path), Tokenizer.from_file(path)
+    for text in ["one two, three", "four five six", "two, seven", "one eight nine", *ODD_TEXTS] * 2:
+        want = theirs.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(small(text.encode()), "<u4").tolist() == want, text[:40]
+    longest = max(len(set(t.split(" "))) for t in ODD_TEXTS)
+    assert len(small.known) + len(small.older) <= 2 * (3 + 3 * longest)
+
+
 def test_every_id_lies_in_one_piece_and_offsets_are_dense(spark, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     rows = [(i, t, "x") for i, t in enumerate(ODD_TEXTS)] + [(100, None, "x"), (None, "no id", "x"), (7, ODD_TEXTS[7], "x")]
