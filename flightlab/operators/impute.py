@@ -130,10 +130,11 @@ def legacy_fill(text: DataFrame, numeric: Sequence[str], last: str = "UniqueCarr
 
     The original step parsed numeric features as 32-bit floats and meant to fill every
     feature, but each pass restarted from the unfilled rows, so only the `last` column it
-    visited was filled (the carrier id, for the features that pruning usually keeps): with its complete-row mean when numeric, otherwise with a word
-    that later parsed as null. Every column was then parsed as double and any row with a
-    null or NaN was dropped. The result is therefore the complete rows, plus the rows
-    whose only gap is in that last column when it is numeric.
+    visited was filled (the carrier id, for the features that pruning usually keeps): with
+    its complete-row mean when numeric, otherwise with a word that later parsed as null.
+    Every column was then parsed as double and any row with a null or NaN was dropped. The
+    result is therefore the complete rows, plus the rows whose only gap is in that last
+    column when it is numeric.
     """
     present = list(text.columns)
     num = [c for c in numeric if c in present]
