@@ -1,7 +1,8 @@
 """Score documents by how well each word is predicted from both sides.
 
 A small network sees two words on either side of a masked one and gives a probability to
-every word class. The sum of the log-probabilities of all words, each predicted from its
+every word class; a word's share of its class in the whole corpus then gives the probability
+of the word itself. The sum of the log-probabilities of all words, each predicted from its
 neighbours, is the document's pseudo-likelihood; garbled or machine-made text scores low.
 
 The whole corpus takes part in training: word counts over all documents fix the classes, and in
@@ -11,16 +12,18 @@ weights; the tasks' weights are then averaged.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm.common import map_slices, plain_words, read_table, save_and_reread, utf8
+from flightlab.llm.common import ROWS_PER_SLICE, map_slices, plain_words, read_table, save_and_reread, utf8
 
 # The commonest words are classes of their own; the others share classes by hash.
 OWN_CLASSES, SHARED_CLASSES = 191, 64
@@ -33,6 +36,9 @@ ROUNDS = 2
 MASKED = 16  # one word in so many is masked per round
 BATCH = 1_024
 
+# A task numbers words anew after so many words, or so many distinct ones.
+BLOCK_WORDS, BLOCK_VOCABULARY = 4_000_000, 300_000
+
 
 class WindowNetwork:
     """Class probabilities from the classes of the neighbours."""
@@ -76,45 +82,76 @@ class WindowNetwork:
             weights -= rate * g / (np.sqrt(seen) + 1e-6)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts; tasks add up their own documents first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def table():
-            return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in utf8(batch.column(0)):
-                counts.update(plain_words(text))
-                if len(counts) > 300_000:
-                    yield table()
-                    counts.clear()
-        yield table()
+def number_words(docs: DataFrame) -> DataFrame:
+    """Every text as word numbers, and the vocabularies that the numbers point into.
 
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    Documents come in blocks with a vocabulary each. A row is a document (block, doc_id and
+    `numbers`, 32 bits per word) or a word of a block (block, number, word and its count n
+    there). `word` is a 64-bit hash.
+    """
+    names = ["block", "doc_id", "numbers", "number", "word", "n"]
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64()]
 
+    def rows(size: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in zip(names, types)], names)
 
-def encode_classes(docs: DataFrame, own: dict[bytes, int]) -> DataFrame:
-    """(doc_id, classes): one byte per word."""
-    def start():
-        known = dict(own)
-
-        def classes(text: bytes) -> bytes:
-            words = plain_words(text)
-            if len(known) > 300_000:
-                known.clear()
-                known.update(own)
-            for w in words:
-                if w not in known:
-                    known[w] = OWN_CLASSES + xxhash.xxh3_64_intdigest(w) % SHARED_CLASSES
-            return bytes([known[w] for w in words])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        known, seen = defaultdict(count().__next__), np.zeros(0, np.int64)
 
-        def work(batch: pa.RecordBatch) -> dict:
-            return {"doc_id": batch.column(0), "classes": [classes(t) for t in utf8(batch.column(1))]}
-        return work
+        def vocabulary() -> pa.RecordBatch:
+            n = len(known)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, n).view(np.int64)
+            return rows(n, block=np.full(n, block), number=np.arange(n, dtype=np.int32), word=hashes, n=seen)
 
-    return map_slices(docs.select("doc_id", "text"), "doc_id long, classes binary", start)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_PER_SLICE):
+                part = batch.slice(at, ROWS_PER_SLICE)
+                texts = [np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+                         for words in map(plain_words, utf8(part.column(1)))]
+                before, seen = seen, np.bincount(np.concatenate(texts), minlength=len(known))
+                seen[:len(before)] += before
+                yield rows(len(texts), block=np.full(len(texts), block), doc_id=part.column(0),
+                           numbers=[t.tobytes() for t in texts])
+                if len(known) > BLOCK_VOCABULARY or seen.sum() > BLOCK_WORDS:
+                    yield vocabulary()
+                    block += 1
+                    known, seen = defaultdict(count().__next__), np.zeros(0, np.int64)
+        if known:
+            yield vocabulary()
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "block long, doc_id long, numbers binary, number int, word long, n long")
+
+
+def _classify(own: np.ndarray, totals: np.ndarray) -> Callable:
+    """own: words with a class of their own, in class order; totals: words in each shared class."""
+    order = np.argsort(own)
+
+    def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        number, word, n = (vocabulary.column(c).to_numpy() for c in ("number", "word", "n"))
+        shared = word % SHARED_CLASSES
+        classes, share = np.zeros((2, len(word)))
+        classes[number], share[number] = OWN_CLASSES + shared, np.log(n / np.maximum(totals[shared], 1))
+        if len(word):
+            nearest = order[np.minimum(np.searchsorted(own, word, sorter=order), len(own) - 1)]
+            single = own[nearest] == word
+            classes[number[single]], share[number[single]] = nearest[single], 0
+        classes = classes.astype(np.uint8)
+        numbers = [np.frombuffer(t, np.int32) for t in texts.column("numbers").to_pylist()]
+        return pa.table({"doc_id": texts.column("doc_id"), "classes": pa.array([classes[t].tobytes() for t in numbers], pa.binary()),
+                         "share": pa.array([share[t].sum() for t in numbers], pa.float64())})
+    return run
+
+
+def encode_classes(numbered: DataFrame, counts: DataFrame, own: np.ndarray, totals: np.ndarray) -> DataFrame:
+    """(doc_id, classes, share): one byte per word, and the summed log of each word's share of its class."""
+    texts = numbered.where("numbers is not null").select("block", "doc_id", "numbers")
+    words = numbered.where("numbers is null").select(
+        F.col("block").alias("home"), "number", "word").join(counts, "word")
+    return texts.groupBy("block").cogroup(words.groupBy("home")).applyInArrow(
+        _classify(own, totals), "doc_id long, classes binary, share double")
 
 
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -173,14 +210,21 @@ def score_pseudo_likelihood(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and a log-likelihood of 0; repeated rows score alike;
     columns other than doc_id and text are ignored.
     """
-    counts = save_and_reread(word_counts(docs), "word-counts")
+    numbered = save_and_reread(number_words(docs), "word-numbers", "zstd")
+    counts = save_and_reread(
+        numbered.where("numbers is null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()
-    own = {bytes(r["word"]): i for i, r in enumerate(top)}
-    rest = (counts.agg(F.sum("n")).first()[0] or 0) - sum(r["n"] for r in top)
-    prior = np.full(CLASSES, rest / SHARED_CLASSES + 1.0)
-    prior[:len(top)] = [r["n"] + 1 for r in top]
-
-    encoded = save_and_reread(encode_classes(docs, own), "word-classes")
+    totals = np.zeros(SHARED_CLASSES)
+    for shared, n in counts.groupBy(F.pmod("word", F.lit(SHARED_CLASSES))).agg(F.sum("n")).collect():
+        totals[shared] = n
+    for r in top:
+        totals[r["word"] % SHARED_CLASSES] -= r["n"]
+    prior = np.ones(CLASSES)
+    prior[:len(top)] += [r["n"] for r in top]
+    prior[OWN_CLASSES:] += totals
+
+    encoded = save_and_reread(
+        encode_classes(numbered, counts, np.array([r["word"] for r in top], np.int64), totals), "word-classes")
     network = WindowNetwork(prior / prior.sum())
     for turn in range(ROUNDS):
         network = _train_round(encoded, network, turn)
@@ -191,7 +235,7 @@ def score_pseudo_likelihood(docs: DataFrame) -> DataFrame:
             joined, first = _joined(batch.column(1))
             values = shared.value.log_probabilities(joined).astype(np.float64)
             values[joined == EDGE] = 0
-            sums = np.add.reduceat(values, first)
+            sums = np.add.reduceat(values, first) + batch.column(2).to_numpy()
             n = np.diff(np.append(first, len(joined))) - 2
             return {"doc_id": batch.column(0), "n_words": n, "log_likelihood": sums,
                     "mean_log_likelihood": [s / k if k else None for s, k in zip(sums.tolist(), n.tolist())]}

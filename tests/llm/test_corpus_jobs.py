@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from flightlab.llm import main_text as MT
@@ -146,6 +147,18 @@ def test_shuffled_words_are_less_likely(spark):
     assert PL.score_pseudo_likelihood(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rare_words_are_less_likely_than_common_ones_of_their_class(spark):
+    common = [f"w{i}" for i in range(PL.OWN_CLASSES)]
+    # Words made up for the test; the second is one that shares a class with the first.
+    steady = "steady"
+    rare = next(w for w in (f"xq{i}" for i in range(10_000)) if (
+        xxhash.xxh3_64_intdigest(w) - xxhash.xxh3_64_intdigest(steady)) % PL.SHARED_CLASSES == 0)
+    texts = [" ".join(common)] * 40 + [steady] * 19 + [f"w1 w2 {w} w3 w4" for w in (steady, rare)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: r["log_likelihood"] for r in PL.score_pseudo_likelihood(docs).collect()}
+    assert len(got) == len(texts) and abs(got[59] - got[60] - np.log(20)) < 1e-4
+
+
 def test_class_probabilities_sum_to_one():
     net = PL.WindowNetwork(np.full(PL.CLASSES, 1 / PL.CLASSES))
     around = [3, 9]
