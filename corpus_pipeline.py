@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from flightlab.llm import mixing, near_duplicates, packing, secret_scan, toxicity
 from flightlab.llm.common import WORD_PATTERN, among, read_table, save_and_reread
 
+# Documents that share so many percent of their shingles are copies. The bands find 99.8 percent of
+# the pairs that just reach it.
+SIMILAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity network, fitted on the labels table, does not reject."""
@@ -23,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    found = near_duplicates.near_duplicates(docs)
+    found = near_duplicates.near_duplicates(docs, SIMILAR_PERCENT)
     copies = save_and_reread(found.where("not kept").select("doc_id").distinct(), "copies")
     return among(docs, copies, "doc_id", "left_anti")
 
