@@ -134,24 +134,21 @@ def _key(text: str) -> int:
 def main_text(page: str, cut: frozenset = frozenset()) -> str:
     """Blocks outside furniture and outside the site's cut branches, joined by empty lines.
 
-    If a page marks its article or main part, only that part counts.
+    If a page marks its article or main part, only that part counts. Where the cut branches
+    hold all of what counts, that stays, beside whatever else is outside them.
     """
     known: dict[str, bool] = {}
-    kept = []
+    found = []
     for node, block in blocks(page):
         if node.furniture:
             continue
-        if cut:
-            if node.path not in known:
-                known[node.path] = any(_key(b) in cut for b in branches(node))
-            if known[node.path]:
-                continue
-        kept.append((node.main, block))
-    for part in ("article", "main"):
-        if any(main == part for main, _ in kept):
-            kept = [k for k in kept if k[0] == part]
-            break
-    return "\n\n".join(block for _, block in kept)
+        if cut and node.path not in known:
+            known[node.path] = any(_key(b) in cut for b in branches(node))
+        found.append((node.main, block, known.get(node.path, False)))
+    marks = {main for main, _, _ in found}
+    part = next((p for p in ("article", "main") if p in marks), None)
+    kept = [block for main, block, gone in found if main == part and not gone]
+    return "\n\n".join(kept or [block for main, block, gone in found if main == part or not gone])
 
 
 def host(url: Column) -> Column:
@@ -161,15 +158,13 @@ def host(url: Column) -> Column:
 
 def _contents():
     def work(batch: pa.RecordBatch) -> dict:
-        out = set()
-        for i, (site, page) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-            for node, block in blocks(page or ""):
-                if not node.furniture:
-                    for branch in map(_key, branches(node)):
-                        out.add((i, site, branch, PAGE))
-                        out.add((i, site, branch, _key(block)))
-        rows = sorted(out)
-        return {name: [r[k] for r in rows] for k, name in ((1, "host"), (2, "branch"), (3, "content"))}
+        pages, contents = [], []
+        for page in batch.column(1).to_pylist():
+            found = [(node, block) for node, block in blocks(page or "") if not node.furniture]
+            pages.append(_key("\n".join(f"{node.path}\t{block}" for node, block in found)))
+            contents.append(sorted({(branch, content) for node, block in found for branch in map(_key, branches(node))
+                                    for content in (PAGE, _key(block))}))
+        return {"host": batch.column(0), "page": pages, "contents": contents}
     return work
 
 
@@ -178,9 +173,11 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
 
     In a site's tree, a content found on d of the m pages that show its branch has importance
     1 - log(d) / log(m): 1 if it is unique, 0 if every page has it. A branch has the mean
-    over all it holds. `pages` has columns host and html.
+    over all it holds. Pages that say the same outside furniture count as one, so copies of a page do
+    not make its branches look repeated. `pages` has columns host and html.
     """
-    contents = map_slices(pages, "host string, branch long, content long", _contents)
+    contents = (map_slices(pages, "host string, page long, contents array<struct<branch:long,content:long>>", _contents)
+                .dropDuplicates(["host", "page"]).select("host", F.inline("contents")))
     shown = contents.groupBy("host", "branch", "content").agg(F.count("*").alias("d"))
     content = F.col("content") != PAGE
     nodes = shown.groupBy("host", "branch").agg(

@@ -83,6 +83,21 @@ def test_branches_that_repeat_over_a_site_are_cut(spark):
     assert MT.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_copied_pages_do_not_cut_the_text_of_their_site(spark):
+    page = '<body><div class="wrap"><%s><p>Story %d</p></%s></div></body>'
+    rows = [(i, "https://copies.example/", page % ("section", max(i, 15), "section")) for i in range(20)]
+    rows += [(20 + i, "https://same.example/", page % ("article", 1, "article")) for i in range(5)]
+    got = {r["page_id"]: r["text"] for r in MT.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {max(i, 15) if i < 20 else 1}" for i in range(25)}
+
+
+def test_cut_branches_leave_a_page_its_main_text():
+    wrapped = "<div><article><p>Story</p></article></div><p>Seen 7 times</p>"
+    assert MT.main_text(wrapped, frozenset([MT._key("/div")])) == "Story\n\nSeen 7 times"
+    assert MT.main_text("<div><p>Story</p></div>", frozenset([MT._key("/div")])) == "Story"
+
+
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(NN, "LEAST_ROWS", 0)  # the search itself, not the small-table guarantee
     monkeypatch.setattr(NN, "BLOCK_VECTORS", 500)
