@@ -46,14 +46,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     A copy of a document is a row of its own. The document in which a source's budget ends is
     taken whole if at least half of it fits.
     """
+    row, count = (max(docs.columns, key=len) + end for end in ("_row", "_copies"))  # names that docs does not have
+    # Numbers are saved with the rows, as a doc_id may be null or repeated.
+    docs = save_and_reread(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     text = F.coalesce("text", F.lit(""))
-    mix = mixing.mix_sources(docs, F.regexp_count(text, F.lit(WORD_PATTERN)), mixing.quality_weight(text))
+    mix = mixing.mix_sources(docs, F.regexp_count(text, F.lit(WORD_PATTERN)), mixing.quality_weight(text), row=row)
     copies = F.col("epochs") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")
-    count = max(docs.columns, key=len) + "_copies"  # a name that docs does not have
-    taken = save_and_reread(mix.select("doc_id", copies.cast("int").alias(count)).where(F.col(count) > 0), "mixed")
-    return (among(docs, taken.dropDuplicates(["doc_id"]), "doc_id", "inner")
+    taken = save_and_reread(mix.select(row, copies.cast("int").alias(count)).where(F.col(count) > 0), "mixed")
+    return (among(docs, taken, row, "inner")
             .withColumn(count, F.explode(F.sequence(F.lit(1), F.col(count))))
-            .select(*docs.columns))
+            .drop(row, count))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ def source_targets(sizes: DataFrame, weights: tuple, max_epochs: int) -> DataFra
 
 def mix_sources(docs: DataFrame, size: Column, quality: Column,
                 weights: tuple = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, row: str | None = None) -> DataFrame:
     """How much of each document the mix takes.
 
     Returns doc_id, size, source_size, target, epochs (whole copies) and part (further
@@ -72,15 +72,16 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column,
     document per source that the budget ends in). The draw depends on doc_id and seed alone, so
     reruns agree. Null sources are one source; null and empty texts have size 0 and are
     taken 0 times over; repeated rows with one doc_id draw the same key and are told apart
-    by nothing, so each may be taken. Other columns are ignored.
+    by nothing, so each may be taken. A column named by `row` is returned too; others are ignored.
 
     No source is sorted in one task: keys fall into ranges, only range totals are summed
     in order, and documents are sorted only within the one range where the budget ends.
     """
     uniform = ((F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5))
                / F.lit(float(1 << 52)))
+    carried = [row] if row else []
     slim = save_and_reread(
-        docs.select("doc_id", "source", size.cast("long").alias("size"), (-F.log(uniform) / quality).alias("key")),
+        docs.select(*carried, "doc_id", "source", size.cast("long").alias("size"), (-F.log(uniform) / quality).alias("key")),
         "mix-sizes")
     totals = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     # Sources are few next to documents, and Spark broadcasts this side only if it is small.
@@ -110,7 +111,7 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column,
         "part", F.greatest(F.lit(0), F.least(
             F.col("size"),
             F.col("budget") - F.col("before") - F.coalesce(F.sum("size").over(inside), F.lit(0)))))
-    columns = ["doc_id", "size", "source_size", "target", F.col("epochs").cast("long"), F.col("part").cast("long")]
+    columns = [*carried, "doc_id", "size", "source_size", "target", F.col("epochs").cast("long"), F.col("part").cast("long")]
     return whole.select(*columns).unionByName(edge.select(*columns))
 
 
