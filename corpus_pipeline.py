@@ -26,10 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
+    """One document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat with the same doc_id and text, one stays.
+    """
     found = near_duplicates.near_duplicates(docs, SIMILAR_PERCENT)
     copies = save_and_reread(found.where("not kept").select("doc_id").distinct(), "copies")
-    return among(docs, copies, "doc_id", "left_anti")
+    return among(docs, copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

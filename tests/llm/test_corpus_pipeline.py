@@ -19,3 +19,11 @@ def test_mix_keeps_documents_without_an_id(spark):
     out = corpus_pipeline.mix_sources(spark, docs, "")
     assert out.columns == docs.columns
     assert sorted(r["text"] or "" for r in out.collect()) == ["", "no id here", "one more text"]
+
+
+def test_a_document_delivered_twice_stays_once(spark):
+    rows = [(1, "the same text", "a"), (1, "the same text", "b"), (2, "another text", "a"), (None, "no id", "a"), (None, "no id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert out.columns == docs.columns
+    assert sorted(r["text"] for r in out.collect()) == ["another text", "no id", "the same text"]
