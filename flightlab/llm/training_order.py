@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.llm.common import MIX, ROWS_PER_SLICE, map_slices, read_table, save_and_reread
+from flightlab.sources.workspace import new_run_folder
 
 SEQUENCE_TOKENS = 512
 SHARD_SEQUENCES = 4_096
@@ -173,6 +174,14 @@ def read_slots(folder: str, first: int, tokens: int = SEQUENCE_TOKENS,
 
 
 def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as sequences of 512 tokens in training order."""
-    return in_training_order(read_table(spark, folder, "documents"),
-                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """All documents as sequences of 512 tokens in training order, written to shards.
+
+    `file` and `offset` say where a sequence's record begins. The shards are complete on return.
+    """
+    ordered = in_training_order(read_table(spark, folder, "documents"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    shards = new_run_folder(spark, "shards")
+    write_shards(ordered, shards).count()
+    return ordered.withColumns({
+        "file": F.concat(F.lit(f"{shards}/"), F.format_string("shard-%06d.bin", "shard")),
+        "offset": F.col("slot") % SHARD_SEQUENCES * (2 * SEQUENCE_TOKENS)})

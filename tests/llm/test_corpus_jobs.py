@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 import xxhash
+from pyarrow.fs import FileSystem
 from pyspark.sql import functions as F
 
 from flightlab.llm import main_text as MT
@@ -150,6 +151,17 @@ def test_written_shards_read_back_from_any_slot(spark, tokenizers, scratch):
         assert read == [bytes(r["token_ids"]) for r in rows[first:]]
 
 
+def test_every_sequence_lies_in_its_shard_file(spark, tokenizers, scratch):
+    docs = spark.createDataFrame([(i, f"text {i} " * 300) for i in range(9)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = TO.ordered_sequences(spark, scratch).collect()
+    assert {r["doc_id"] for r in rows} == set(range(9))
+    for r in rows:
+        store, path = FileSystem.from_uri(r["file"])
+        with store.open_input_file(path) as f:
+            assert f.read_at(len(r["token_ids"]), r["offset"]) == bytes(r["token_ids"])
+
+
 def test_shuffled_words_are_less_likely(spark):
     r = np.random.default_rng(5)
     sentence = "the old dog sleeps near a warm fire while cold rain falls on dark hills".split()
