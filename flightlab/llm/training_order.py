@@ -19,12 +19,15 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flightlab.llm.common import MIX, ROWS_PER_SLICE, map_slices, read_table, save_and_reread
 from flightlab.sources.workspace import new_run_folder
 
 SEQUENCE_TOKENS = 512
 SHARD_SEQUENCES = 4_096
+RECORDS_AT_ONCE = 1_024  # read back from a shard
 ROUNDS = 6
 
 # How the vocabulary splits a text before merging.
@@ -74,6 +77,8 @@ def cut_sequences(docs: DataFrame, ranks: str, tokens: int = SEQUENCE_TOKENS) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_ranks(ranks)
         end = encoding.max_token_value + 1
+        if end >= 1 << 16:
+            raise ValueError(f"ids are stored in 16 bits, but the vocabulary has {end}")
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_SLICE):
@@ -126,38 +131,84 @@ def in_training_order(docs: DataFrame, ranks: str, key: int = 2024, tokens: int
     return placed.repartitionById(max(1, -(-count // shard_sequences)), F.col("shard").cast("int")).sortWithinPartitions("slot")
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def write_shards(ordered: DataFrame, folder: str, tokens: int = SEQUENCE_TOKENS,
+                 shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write one binary file per shard into `folder`, a URI that every executor reaches.
 
-    Returns shard, sequences and file. A file appears under its name only when it is complete, so a
-    task that is run again replaces it by the same bytes.
+    Returns a row per sequence: all columns but its ids, and the file and offset where its record begins. A
+    file appears under its name only when it is complete, so a task that is run again replaces it by the same
+    bytes.
     """
+    kept = ordered.drop("token_ids")
+    schema = StructType(kept.schema.fields + StructType.fromDDL("file string, offset long").fields)
+    slot, shard_at, ids_at = (ordered.columns.index(c) for c in ("slot", "shard", "token_ids"))
+    others = [ordered.columns.index(c) for c in kept.columns]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = to_arrow_schema(schema)
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         attempt = TaskContext.get().taskAttemptId()
-        done, out, shard, count = [], None, None, 0
+        shard, out, rows = None, None, []
 
-        def close():
+        def close() -> Iterator[pa.RecordBatch]:
             out.close()
             name = f"shard-{shard:06d}.bin"
             store.move(f"{root}/.{name}-{attempt}", f"{root}/{name}")
-            done.append((shard, count, f"{folder}/{name}"))
+            for part in rows:
+                offsets = part.column(slot).to_numpy() % shard_sequences * (2 * tokens)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in others), pa.array(
+                    [f"{folder}/{name}"] * len(part)), pa.array(offsets)], schema=wanted)
 
         for batch in batches:
-            for number, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if number != shard:
+            shards = batch.column(shard_at).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin == end:
+                    continue
+                if shards[begin] != shard:
                     if out:
-                        close()
-                    shard, count = number, 0
+                        yield from close()
+                    shard, rows = int(shards[begin]), []
                     out = store.open_output_stream(f"{root}/.shard-{shard:06d}.bin-{attempt}")
-                out.write(ids)
-                count += 1
+                part = batch.slice(begin, end - begin)
+                for ids in part.column(ids_at):
+                    out.write(ids.as_buffer())
+                rows.append(pa.RecordBatch.from_arrays(
+                    [c if i != ids_at else pa.nulls(len(part)) for i, c in enumerate(part.columns)], part.schema.names))
         if out:
-            close()
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["shard", "sequences", "file"])
+            yield from close()
+
+    return ordered.mapInArrow(run, schema)
+
+
+def with_token_ids(index: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The rows of `write_shards` with their `token_ids`, read back from the shard files.
 
-    return ordered.select("shard", "token_ids").mapInArrow(run, "shard long, sequences long, file string")
+    Neighbouring records are read at once.
+    """
+    schema = StructType(index.schema.fields + StructType.fromDDL("token_ids binary").fields)
+    file_at, offset_at = (index.columns.index(c) for c in ("file", "offset"))
+    stride = 2 * tokens
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = to_arrow_schema(schema)
+        for batch in batches:
+            for at in range(0, batch.num_rows, RECORDS_AT_ONCE):
+                part = batch.slice(at, RECORDS_AT_ONCE)
+                files, offsets = part.column(file_at).to_pylist(), part.column(offset_at).to_numpy()
+                cuts = [0, *(i for i in range(1, len(files)) if files[i] != files[i - 1]
+                             or offsets[i] != offsets[i - 1] + stride), len(files)]
+                data = bytearray()
+                for begin, end in zip(cuts, cuts[1:]):
+                    store, path = FileSystem.from_uri(files[begin])
+                    with store.open_input_file(path) as f:
+                        data += f.read_at((end - begin) * stride, int(offsets[begin]))
+                ids = pa.Array.from_buffers(pa.binary(), len(files), [None, pa.py_buffer(
+                    np.arange(len(files) + 1, dtype=np.int32) * stride), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], schema=wanted)
+
+    return index.mapInArrow(run, schema)
 
 
 def read_slots(folder: str, first: int, tokens: int = SEQUENCE_TOKENS,
@@ -180,8 +231,5 @@ def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     ordered = in_training_order(read_table(spark, folder, "documents"),
                                 os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    shards = new_run_folder(spark, "shards")
-    write_shards(ordered, shards).count()
-    return ordered.withColumns({
-        "file": F.concat(F.lit(f"{shards}/"), F.format_string("shard-%06d.bin", "shard")),
-        "offset": F.col("slot") % SHARD_SEQUENCES * (2 * SEQUENCE_TOKENS)})
+    index = save_and_reread(write_shards(ordered, new_run_folder(spark, "shards")), "shard-index")
+    return with_token_ids(index)

@@ -144,8 +144,10 @@ def test_written_shards_read_back_from_any_slot(spark, tokenizers, scratch):
         mine = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
         ids = np.concatenate([np.frombuffer(r["token_ids"], "<u2")[:r["length"]] for r in mine])
         assert ids[-1] == 50256 and encoding.decode(ids[:-1].tolist()) == (text or "")
-    files = TO.write_shards(ordered, f"file://{scratch}/shards").collect()
-    assert sum(f["sequences"] for f in files) == len(rows)
+    index = TO.write_shards(ordered, f"file://{scratch}/shards", 16, 4).persist()
+    assert sorted(r["slot"] for r in index.collect()) == list(range(len(rows)))
+    back = TO.with_token_ids(index.repartition(3), 16).collect()
+    assert {r["slot"]: bytes(r["token_ids"]) for r in back} == {r["slot"]: bytes(r["token_ids"]) for r in rows}
     for first in (0, 3, 4, 9):
         read = [s.tobytes() for s in TO.read_slots(f"file://{scratch}/shards", first, 16, 4)]
         assert read == [bytes(r["token_ids"]) for r in rows[first:]]
