@@ -32,6 +32,9 @@ SKETCH_BITS = 256
 BLOCK_DOCS = 1_000
 BLOCK_SHINGLES = 2_000_000
 
+# Shingles of other documents that are held against one document at a time.
+COMPARED_SHINGLES = 1 << 17
+
 _random = np.random.default_rng(5)
 _MULTIPLIERS = _random.integers(1, 2**32, BANDS * BAND_VALUES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 2**32, BANDS * BAND_VALUES, dtype=np.uint64).astype(np.uint32)
@@ -124,11 +127,14 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             rest = rest[apart <= most]
             if not len(rest):
                 continue
-            joined = np.concatenate([sets[i] for i in rest])
             # Which shingles of the others are in this set: both are sorted and distinct.
-            at = np.minimum(np.searchsorted(sets[here], joined), sizes[here] - 1)
-            starts = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
-            common = np.add.reduceat((sets[here][at] == joined).astype(np.int64), starts)
+            common = np.zeros(len(rest), np.int64)
+            ends = np.cumsum(sizes[rest])
+            for part in np.split(np.arange(len(rest)), np.flatnonzero(np.diff(ends // COMPARED_SHINGLES)) + 1):
+                joined = np.concatenate([sets[i] for i in rest[part]])
+                at = np.minimum(np.searchsorted(sets[here], joined), sizes[here] - 1)
+                starts = ends[part] - sizes[rest[part]]
+                common[part] = np.add.reduceat((sets[here][at] == joined).astype(np.int64), starts - starts[0])
             found = rest[100 * common >= percent * (sizes[rest] + sizes[here] - common)]
             group[found] = first
             frontier.extend(found.tolist())
@@ -139,8 +145,9 @@ def _compare(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         order = np.argsort(ids)
-        blobs = table.column("shingles").to_pylist()
-        group = linked_groups([np.frombuffer(blobs[i], np.uint64) for i in order], percent)
+        # Views of the table's own memory, not copies.
+        sets = [np.frombuffer(b.as_buffer(), np.uint64) for b in table.column("shingles")]
+        group = linked_groups([sets[i] for i in order], percent)
         ids = ids[order]
         return pa.table({"neighbourhood": pa.array([table.column("neighbourhood")[0].as_py()] * len(ids), pa.int64()),
                          "split": pa.array([table.column("blocks")[0].as_py() > 1] * len(ids)),
