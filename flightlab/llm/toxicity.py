@@ -206,6 +206,9 @@ class Scorer:
     def __getstate__(self):
         return self.__dict__ | {"rows": {}, "table": None}
 
+    def forget_words(self) -> None:
+        self.rows, self.table = {}, None
+
     def _windows(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Word rows of all windows of all texts, and the first window of each text."""
         if self.table is None or len(self.rows) > self.MEMORY:
@@ -277,7 +280,7 @@ def train(texts: list[bytes], toxic: list[int], rounds: int = 0, seed: int = 1)
 
     The network learns from word evidence that was counted on the other half of the texts;
     it thus meets words as it will meet them in new texts. The threshold is set on the same
-    halves, where it makes the fewest errors, weighing both classes equally.
+    halves, where it makes the fewest errors; a false alarm there weighs as much as two missed documents.
     """
     documents, y = [plain_words(t) for t in texts], np.asarray(toxic, np.int64)
     half = np.random.default_rng(seed).permutation(len(y)) % 2
@@ -342,10 +345,12 @@ def keep_harmless(docs: DataFrame, scorer: Scorer) -> DataFrame:
     place = docs.columns.index("text")
 
     def run(batches):
+        model = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_SLICE):
                 part = batch.slice(at, ROWS_PER_SLICE)
-                yield part.filter(pa.array(shared.value(utf8(part.column(place))) < 0.5))
+                yield part.filter(pa.array(model(utf8(part.column(place))) < 0.5))
+        model.forget_words()  # the worker process goes on to other stages
 
     return docs.mapInArrow(run, docs.schema)
 
