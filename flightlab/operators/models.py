@@ -72,6 +72,12 @@ def ridge_regression(label: str = spec.LABEL) -> LinearRegression:
                             fitIntercept=True)
 
 
+def plain_forest(label: str = spec.LABEL) -> RandomForestRegressor:
+    """One untuned forest on unscaled vectors: 20 trees of depth 5 with 10 bins."""
+    return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=20, maxDepth=5, maxBins=10,
+                                 seed=spec.MODEL_SEED, featureSubsetStrategy="onethird")
+
+
 def forest_family(features: Sequence[str], label: str = spec.LABEL, seed: int = spec.MODEL_SEED,
                   trees=(5, 20, 50), depths=(2, 5, 10), bins=(5, 10, 20)) -> Family:
     """Random forest on unscaled vectors; grid numTrees x maxDepth x maxBins."""

@@ -232,10 +232,7 @@ def linear_fit_elastic_net(spark: SparkSession, tables: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Random forest (20 trees, depth 5, 10 bins) scored on its own training rows."""
-    from pyspark.ml.regression import RandomForestRegressor
-    rf = RandomForestRegressor(featuresCol=V.FEATURES, labelCol=spec.LABEL, numTrees=20, maxDepth=5,
-                               maxBins=10, seed=spec.MODEL_SEED, featureSubsetStrategy="onethird")
-    df, _feats, model = _single_fit(spark, tables, rf, False)
+    df, _feats, model = _single_fit(spark, tables, MD.plain_forest(), False)
     folder = new_run_folder(spark, "forest-fit")
     out = save_table(MD.score(model, df, [spec.LABEL]), f"{folder}/predictions")
     df.unpersist()
