@@ -65,10 +65,12 @@ class WordTokenizer:
         """Ids of one chunk.
 
         Letters, and the marks after them, are units of their own to the tokenizer. Letters in their
-        normal form can go straight to its merge table, which is much quicker than the full way.
+        normal form can go straight to its merge table, which is much quicker than the full way. A few
+        letters turn into a letter and an accent there, which would belong to the marks.
         """
         letters = chunk.rstrip(MARKS)
-        if letters and letters != chunk and letters.decode().isalpha():
+        if letters and letters != chunk and letters.decode().isalpha() and unicodedata.normalize(
+                "NFC", letters.decode().lower()).isalpha():
             return self._recall(letters) + self._recall(chunk[len(letters):])
         text = chunk.decode()
         if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):

@@ -25,6 +25,14 @@ def test_ids_equal_the_tokenizers_own(tokenizers):
         assert np.frombuffer(mine(text.encode()), "<u4").tolist() == want, text[:40]
 
 
+def test_every_letter_before_a_mark_has_the_tokenizers_ids(tokenizers):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    own, fast = Tokenizer.from_file(path), WordTokenizer(path)
+    letters = [c for c in map(chr, range(0x20000)) if c.isalpha() and not 0xAC00 <= ord(c) < 0xD7A4]
+    for text in (f"{c}." for c in letters):
+        assert np.frombuffer(fast(text.encode()), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text
+
+
 def test_a_full_word_memory_changes_no_id(tokenizers, monkeypatch):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     monkeypatch.setattr(WordTokenizer, "MEMORY", 3)
