@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column,
     placed = keyed.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
     whole = placed.where(F.col("last").isNull() | (F.col("range") != F.col("last"))).withColumn(
         "part", F.when(F.col("range") < F.col("last"), F.col("size")).otherwise(F.lit(0)))
-    inside = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     edge = placed.where(F.col("range") == F.col("last")).withColumn(
         "part", F.greatest(F.lit(0), F.least(
             F.col("size"),
