@@ -1,10 +1,10 @@
 """Main text of web pages, by a style tree of each site.
 
-The pages of one host are laid over each other: elements with the same path of tags and
-class names are one node of the site's tree. A node is important if its pages differ there,
-in their layout or in their words; menus, notices and adverts repeat. Importance is an
-entropy between 0 and 1, lowered for elements whose names say that they are page
-furniture. Branches of low importance are cut from every page, and the rest is its text.
+Elements whose tag, role or name says that they are page furniture are left out first. Then the pages
+of one host are laid over each other: elements with the same path of tags and class names are one
+node of the site's tree. A node is important if the words of its pages differ there; notices and
+other repeated parts have an entropy near 0. Branches of low importance are cut from every page, and
+the rest is its text.
 """
 
 from __future__ import annotations
@@ -51,6 +51,25 @@ FURNITURE_NAME = re.compile(
     r"pager|widget|toolbar|skip)(?=$|[\s_-])", re.I)
 MAIN = {"article", "main"}
 
+# "has-sidebar" says something about the page around the sidebar, as does "content-sidebar-wrap".
+ABOUT = re.compile(r"(?:has|have|no|not|with|without)[_-]", re.I)
+WRAPPER = re.compile(r"[_-](?:wrap|wrapper|container|layout|grid|row|area|inner|outer)$", re.I)
+
+# Browsers nest no deeper either; further elements become neighbours.
+DEEPEST = 512
+
+
+def _names_furniture(names: str) -> bool:
+    """Whether a class or id attribute says that the element itself is page furniture.
+
+    A wrapper counts by its first word only.
+    """
+    for name in names.split():
+        wrapper = WRAPPER.search(name)
+        if not ABOUT.match(name) and FURNITURE_NAME.search(re.split("[_-]", name)[0] if wrapper else name):
+            return True
+    return False
+
 
 class Node:
     __slots__ = ("tag", "path", "furniture", "main")
@@ -66,7 +85,7 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
             key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
             if key in ("class", "id"):
                 names += "." + re.sub(r"\d+", "0", value)
-                furniture |= bool(FURNITURE_NAME.search(value)) and tag not in ("html", "body", "main") \
+                furniture |= _names_furniture(value) and tag not in ("html", "body", "main") \
                     and not (tag in ("article", "header", "h1") and re.search(r"header", value, re.I) and parent.main)
             elif key == "role":
                 furniture |= value.lower() in FURNITURE_ROLES
@@ -110,6 +129,8 @@ def blocks(page: str) -> Iterator[tuple[Node, str]]:
             closes = SELF_CLOSING.get(tag) or ({"p"} if tag not in TEXT_BLOCKS or tag[0] == "h" else ())
             if stack[-1].tag in closes:
                 stack.pop()
+            if len(stack) > DEEPEST:
+                stack.pop()
             stack.append(_open(tag, m[3], stack[-1]))
     text.append(page[at:])
     if block := flush():
@@ -134,7 +155,7 @@ def _key(text: str) -> int:
 def main_text(page: str, cut: frozenset = frozenset()) -> str:
     """Blocks outside furniture and outside the site's cut branches, joined by empty lines.
 
-    If a page marks its article or main part, only that part counts. Where the cut branches
+    If a page marks its article or main part, only the one with more text counts. Where the cut branches
     hold all of what counts, that stays, beside whatever else is outside them.
     """
     known: dict[str, bool] = {}
@@ -145,8 +166,8 @@ def main_text(page: str, cut: frozenset = frozenset()) -> str:
         if cut and node.path not in known:
             known[node.path] = any(_key(b) in cut for b in branches(node))
         found.append((node.main, block, known.get(node.path, False)))
-    marks = {main for main, _, _ in found}
-    part = next((p for p in ("article", "main") if p in marks), None)
+    marked = {p: sum(len(block) for main, block, _ in found if main == p) for p in ("article", "main")}
+    part = max(marked, key=marked.get) if any(marked.values()) else None
     kept = [block for main, block, gone in found if main == part and not gone]
     return "\n\n".join(kept or [block for main, block, gone in found if main == part or not gone])
 

@@ -73,6 +73,22 @@ def test_article_without_furniture():
     assert MT.main_text("<p>open <i>tags<p>everywhere</div></p>x<scr") == "open tags\n\neverywhere\n\nx"
 
 
+@pytest.mark.parametrize("name,kept", [
+    ("content-sidebar-wrap", True), ("has-sidebar", True), ("no-sidebar wide", True), ("comments-wrapper", False),
+    ("main-nav", False), ("cookie-banner container", False)])
+def test_names_of_wrappers_and_of_furniture(name, kept):
+    page = f'<div class="{name}"><article><p>Story</p></article></div>'
+    assert MT.main_text(page) == ("Story" if kept else "")
+
+
+def test_the_longer_main_part_counts():
+    assert MT.main_text("<main><p>The long story</p></main><article>Teaser</article>") == "The long story"
+
+
+def test_deep_nesting_keeps_the_text():
+    assert MT.main_text("<div class='a'>x" * 20_000) == "\n\n".join("x" * 20_000)
+
+
 def test_branches_that_repeat_over_a_site_are_cut(spark):
     page = '<body><div class="box7"><p>Same words</p></div><div class="text"><p>Story %d</p></div></body>'
     rows = [(i, f"https://Site.example/{i}", page % i, "x") for i in range(8)]
