@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +69,37 @@ def delivery_name(path: str = "_metadata.file_path") -> Column:
     return F.when(folder == "", file).otherwise(decoded(folder))
 
 
+def first_lines(spark: SparkSession, path: str, at_once: int = 32) -> dict[str, list[str]]:
+    """The files under `path` by their first line that is not blank; files without one are left out.
+
+    Files are listed by Spark and opened only for that line, so the cost grows with their number, not their size.
+    """
+    java, hadoop = spark._jvm.java.io, spark._jvm.org.apache.hadoop
+    conf = spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(file: str) -> str | None:
+        place = hadoop.fs.Path(file)
+        stream = place.getFileSystem(conf).open(place)
+        try:
+            codec = codecs.getCodec(place)
+            lines = java.BufferedReader(java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            line = lines.readLine()
+            while line is not None and not line.strip("\ufeff \t"):
+                line = lines.readLine()
+            return line and line.removeprefix("\ufeff")
+        finally:
+            stream.close()
+
+    files = sorted(r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect())
+    out: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(at_once) as pool:
+        for file, line in zip(files, pool.map(first_line, files)):
+            if line is not None:
+                out.setdefault(line, []).append(file)
+    return out
+
+
 def read_csv_by_name(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Header CSV files as text, each value in the column that its own file's header names.
 
@@ -77,20 +108,16 @@ def read_csv_by_name(spark: SparkSession, path: str, required: Sequence[str] = (
     are null; a file that lacks a `required` column fails the read. Quotes inside quoted fields are
     doubled. Files without a `batch_file` column get their delivery's name there.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
-                                         F.col("_metadata.file_block_start").alias("start"))
-    headers = (lines.where("start = 0").withColumn("line", F.monotonically_increasing_id())
-               .groupBy("file").agg(F.min_by("value", "line").alias("header"))
-               .groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect())
+    headers = first_lines(spark, path)
     reader = spark.read.options(header=True, inferSchema=False, escape='"')
     if not headers:
         return reader.csv(path)
     out = None
-    for row in headers:
-        names = next(csv.reader([row["header"]]), [])
+    for header, files in sorted(headers.items()):
+        names = next(csv.reader([header]), [])
         if lacking := [c for c in required if c not in names]:
-            raise MissingColumnsError(f"{unquote(min(row['files']))} lacks required columns: {', '.join(lacking)}")
-        part = reader.csv([unquote(f) for f in row["files"]])
+            raise MissingColumnsError(f"{files[0]} lacks required columns: {', '.join(lacking)}")
+        part = reader.csv(files)
         values = [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in part.columns]
         if "batch_file" not in part.columns:
             values.insert(0, delivery_name().alias("batch_file"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import os
 
 import pytest
 
 from flightlab import spec
-from flightlab.sources.raw import MissingColumnsError, read_flight_records
+from flightlab.sources.raw import MissingColumnsError, first_lines, read_flight_records
 from flightlab.streaming import flights as ST
 
 
@@ -62,6 +63,22 @@ def test_text_comes_back_unchanged_and_empty_fields_are_null(spark, scratch):
     assert sorted(map(tuple, streamed.collect()), key=str) == want
 
 
+def test_headers_are_found_without_reading_the_data(spark, scratch):
+    header = ",".join(spec.RAW_FLIGHT_COLUMNS)
+    for name, opened in (("a.csv", open), ("b.csv.gz", gzip.open)):
+        with opened(os.path.join(scratch, name), "wt") as f:
+            f.write("\n" + header + "\n" + "x,y\n" * 2_000_000)
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+
+    def read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = read()
+    (line, files), = first_lines(spark, scratch).items()
+    assert line == header and [os.path.basename(f) for f in files] == ["a.csv", "b.csv.gz"]
+    assert read() - before < 200_000
+
+
 def test_one_file_without_a_required_column_fails_the_load(spark, deliveries):
     _deliver(deliveries, "d.csv", [c for c in spec.RAW_FLIGHT_COLUMNS if c != "Origin"], [5])
     with pytest.raises(MissingColumnsError, match="d.csv lacks required columns: Origin"):
