@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlab import spec
 from flightlab.operators import queues as Q
+from flightlab.operators import turnarounds as TA
 from flightlab.plans import delay_reports as DR
 from flightlab.plans import percentiles as PC
 from flightlab.plans import quarantine as QU
@@ -50,6 +51,39 @@ def test_taxi_queue_over_midnight_equals_counting_pairs(spark):
                             for j in range(len(rows)))
 
 
+def test_chains_and_standing_aircraft_equal_a_plain_loop(spark):
+    r = random.Random(2)
+    flights, plain = [], []
+    for i in range(600):
+        tail, day, out = r.choice(["N1", "N2", "N3", "N4", "000", None]), r.randrange(1, 25), r.randrange(1440)
+        a, b, length, early, late = r.choice("ABC"), r.choice("ABC"), r.randrange(30, 300), r.randrange(-9, 40), r.randrange(-9, 60)
+        into = (out + length) % 1440
+        flights.append({"TailNum": tail, "DayofMonth": str(day), "CRSDepTime": f"{out // 60}{out % 60:02}", "Origin": a, "Dest": b,
+                        "CRSArrTime": f"{into // 60}{into % 60:02}", "DepDelay": str(early), "ArrDelay": str(late), "FlightNum": str(i)})
+        plain.append((tail, day * 1440 + out + early, day * 1440 + out + length + late, a, b, early, late))
+    df = _flights(spark, flights)
+    chains, stands = [], []
+    for tail in ("N1", "N2", "N3", "N4"):
+        last = None
+        for leg in sorted({f[1]: f for f in sorted((p for p in plain if p[0] == tail), reverse=True)}.values()):
+            if last and leg[1] - last[2] <= TA.LONGEST_STOP:
+                chains[-1].append(leg)
+            else:
+                chains.append([leg])
+            if last and last[4] == leg[3]:
+                stands.append((leg[3], last[2], leg[1]))
+            last = leg
+    got = TA.delay_chains(df).drop("started").collect()
+    assert sorted(map(tuple, got)) == sorted(
+        (c[0][0], len(c), c[0][3], c[-1][4], c[0][5], c[-1][6], sum(n[5] - p[6] for p, n in zip(c, c[1:])),
+         sum(leg[6] - leg[5] for leg in c)) for c in chains)
+    assert all(c["delay_in"] + c["gained_on_ground"] + c["gained_in_air"] == c["delay_out"] for c in got)
+    standing = {int(n): k for n, k in TA.with_aircraft_on_ground(df).select("FlightNum", TA.ON_GROUND).collect()}
+    assert standing == {i: sum(at == p[3] and since <= p[1] < until for at, since, until in stands) for i, p in enumerate(plain)}
+    odd = TA.with_aircraft_on_ground(_flights(spark, [{"Origin": None}, {"DepDelay": None}, {"Month": "13"}, {"CRSDepTime": "2400"}]))
+    assert [r[TA.ON_GROUND] for r in odd.collect()] == [None] * 4 and TA.delay_chains(odd.limit(0)).count() == 0
+
+
 def test_null_codes_are_no_subtotals(spark):
     flights = _flights(spark, [{}, {"Origin": None, "FlightNum": "2"}, {"Cancelled": "1.0", "ArrDelay": None, "FlightNum": "3"}])
     rows = DR.delay_totals(flights).collect()

@@ -56,9 +56,9 @@ def test_saved_model_scores_unlabelled_rows_and_refuses_bad_text(spark, run, scr
         SC.predict_files(spark, f"{folder}/bundle", f"{scratch}/bad", f"{scratch}/out2")
 
 
-def _descend(x, y, strength, mix):
+def _descend(x, y, strength, mix, intercept=True):
     """Elastic net by coordinate descent on standardised columns; Spark scales penalties likewise."""
-    mean, sd, my, sy = x.mean(axis=0), x.std(axis=0, ddof=1), y.mean(), y.std(ddof=1)
+    mean, sd, my, sy = x.mean(axis=0) * intercept, x.std(axis=0), y.mean() * intercept, y.std()
     use = sd > 0
     z, t = (x[:, use] - mean[use]) / sd[use], (y - my) / sy
     gram, b, n = z.T @ z / len(y), z.T @ t / len(y), use.sum()
