@@ -2,9 +2,9 @@
 
 Elements whose tag, role or name says that they are page furniture are left out first. Then the pages
 of one host are laid over each other: elements with the same path of tags and class names are one
-node of the site's tree. A node is important if the words of its pages differ there; notices and
-other repeated parts have an entropy near 0. Branches of low importance are cut from every page, and
-the rest is its text.
+node of the site's tree. A node is important if both its words and its layout differ from page to page;
+notices repeat their words and menus their layout, so these have an entropy near 0. Branches of low
+importance are cut from every page, and the rest is its text.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ class Node:
         self.tag, self.path, self.furniture, self.main = tag, path, furniture, main
 
 
-def _open(tag: str, attributes: str, parent: Node) -> Node:
+def _open(tag: str, attributes: str, parent: Node, by_name: bool) -> Node:
     names, furniture = "", tag in FURNITURE_TAGS or tag == "header" and not parent.main
     if attributes:
         for m in ATTRIBUTE.finditer(attributes):
@@ -91,12 +91,15 @@ def _open(tag: str, attributes: str, parent: Node) -> Node:
                 furniture |= value.lower() in FURNITURE_ROLES
             else:
                 furniture |= key == "hidden" or "display:none" in value.replace(" ", "").lower()
-    furniture |= parent.furniture
+    furniture = by_name and (furniture or parent.furniture)
     return Node(tag, f"{parent.path}/{tag}{names}", furniture, parent.main or (tag if tag in MAIN and not furniture else None))
 
 
-def blocks(page: str) -> Iterator[tuple[Node, str]]:
-    """Text blocks of a page in order, each with the element that holds it."""
+def blocks(page: str, by_name: bool = True) -> Iterator[tuple[Node, str]]:
+    """Text blocks of a page in order, each with the element that holds it.
+
+    Without `by_name`, no element counts as furniture for its tag, role or name.
+    """
     root = Node("", "", False, None)
     stack, text, at = [root], [], 0
 
@@ -131,7 +134,7 @@ def blocks(page: str) -> Iterator[tuple[Node, str]]:
                 stack.pop()
             if len(stack) > DEEPEST:
                 stack.pop()
-            stack.append(_open(tag, m[3], stack[-1]))
+            stack.append(_open(tag, m[3], stack[-1], by_name))
     text.append(page[at:])
     if block := flush():
         yield stack[-1], block
@@ -152,7 +155,7 @@ def _key(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def main_text(page: str, cut: frozenset = frozenset()) -> str:
+def main_text(page: str, cut: frozenset = frozenset(), by_name: bool = True) -> str:
     """Blocks outside furniture and outside the site's cut branches, joined by empty lines.
 
     If a page marks its article or main part, only the one with more text counts. Where the cut branches
@@ -160,7 +163,7 @@ def main_text(page: str, cut: frozenset = frozenset()) -> str:
     """
     known: dict[str, bool] = {}
     found = []
-    for node, block in blocks(page):
+    for node, block in blocks(page, by_name):
         if node.furniture:
             continue
         if cut and node.path not in known:
@@ -177,50 +180,81 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _contents():
+def _page_contents(found: list[tuple[Node, str]]) -> list[tuple[int, int, bool]]:
+    """(branch, content, layout) of a page: each branch's texts, and one key for the order of elements in it.
+
+    Main parts, single texts, and branches with over half of the page's text have no layout key: only their words count.
+    """
+    out: set[tuple[int, int, bool]] = set()
+    keys: dict[str, list[int]] = {}
+    layouts: dict[int, int] = {}
+    sizes: dict[int, tuple[int, int]] = {}
+    for node, block in found:
+        if node.path not in keys:
+            keys[node.path] = [_key(b) for b in branches(node)]
+        content, element = _key(block), _key(node.path)
+        for branch in keys[node.path]:
+            out.update(((branch, PAGE, False), (branch, content, False)))
+            if not node.main:
+                layouts[branch] = (layouts.get(branch, 0) * 1_000_003 + element) % (1 << 63)
+                texts, size = sizes.get(branch, (0, 0))
+                sizes[branch] = texts + 1, size + len(block)
+    half = sum(len(block) for _, block in found) / 2
+    return sorted(out | {(branch, layout, True) for branch, layout in layouts.items()
+                         if sizes[branch][0] > 1 and sizes[branch][1] <= half})
+
+
+def _contents(by_name: bool):
     def work(batch: pa.RecordBatch) -> dict:
         pages, contents = [], []
         for page in batch.column(1).to_pylist():
-            found = [(node, block) for node, block in blocks(page or "") if not node.furniture]
+            found = [(node, block) for node, block in blocks(page or "", by_name) if not node.furniture]
             pages.append(_key("\n".join(f"{node.path}\t{block}" for node, block in found)))
-            contents.append(sorted({(branch, content) for node, block in found for branch in map(_key, branches(node))
-                                    for content in (PAGE, _key(block))}))
+            contents.append([dict(zip(("branch", "content", "layout"), c)) for c in _page_contents(found)])
         return {"host": batch.column(0), "page": pages, "contents": contents}
     return work
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(host, cut): per site, keys of the branches whose content repeats over its pages.
+def unimportant_branches(pages: DataFrame, by_name: bool = True) -> DataFrame:
+    """(host, cut): per site, keys of the branches whose words or layout repeat over its pages.
 
     In a site's tree, a content found on d of the m pages that show its branch has importance
-    1 - log(d) / log(m): 1 if it is unique, 0 if every page has it. A branch has the mean
-    over all it holds. Pages that say the same outside furniture count as one, so copies of a page do
-    not make its branches look repeated. `pages` has columns host and html.
+    1 - log(d) / log(m): 1 if it is unique, 0 if every page has it. The words of a branch have the mean over
+    all of them, its layouts likewise, and the branch has the product of the two. Pages that say the same
+    outside furniture count as one, so copies of a page do not make its branches look repeated. `pages` has
+    columns host and html.
     """
-    contents = (map_slices(pages, "host string, page long, contents array<struct<branch:long,content:long>>", _contents)
+    contents = (map_slices(pages, "host string, page long, contents array<struct<branch:long,content:long,layout:boolean>>",
+                           lambda: _contents(by_name))
                 .dropDuplicates(["host", "page"]).select("host", F.inline("contents")))
-    shown = contents.groupBy("host", "branch", "content").agg(F.count("*").alias("d"))
-    content = F.col("content") != PAGE
+    shown = contents.groupBy("host", "branch", "content", "layout").agg(F.count("*").alias("d"))
+    layout = F.col("layout")
+    words = ~layout & (F.col("content") != PAGE)
     nodes = shown.groupBy("host", "branch").agg(
-        F.max(F.when(~content, F.col("d"))).alias("pages"), F.sum(F.when(content, F.col("d"))).alias("places"),
-        F.sum(F.when(content, F.col("d") * F.log("d"))).alias("known"))
-    importance = 1 - F.col("known") / F.col("places") / F.log("pages")
-    return (nodes.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE))
+        F.max(F.when(~layout & ~words, F.col("d"))).alias("pages"),
+        *[F.sum(F.when(kind, value)).alias(name) for kind, prefix in ((words, "word"), (layout, "layout"))
+          for name, value in ((f"{prefix}_places", F.col("d")), (f"{prefix}_known", F.col("d") * F.log("d")))])
+    importance = 1 - F.col("word_known") / F.col("word_places") / F.log("pages")
+    # Pages on which the branch holds most of the text say nothing about its layout.
+    laid_out = F.when(F.col("layout_places") * 2 > F.col("pages"),
+                      1 - F.col("layout_known") / F.col("layout_places") / F.log("layout_places")).otherwise(1)
+    return (nodes.where((F.col("pages") >= LEAST_PAGES) & (importance * laid_out < LEAST_IMPORTANCE))
             .groupBy("host").agg(F.collect_set("branch").alias("cut")))
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, by_name: bool = True) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     A null or empty page has the empty text; pages without a readable URL count as one
-    site; repeated rows give equal texts. Other columns are ignored.
+    site; repeated rows give equal texts. Other columns are ignored. Without `by_name`, the site's tree alone
+    decides what is furniture.
     """
     sited = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    cut = save_and_reread(unimportant_branches(sited.select("host", "html")), "site-branches")
+    cut = save_and_reread(unimportant_branches(sited.select("host", "html"), by_name), "site-branches")
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:
-            texts = [main_text(page or "", frozenset(c or ())) for page, c in
+            texts = [main_text(page or "", frozenset(c or ()), by_name) for page, c in
                      zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             return {"page_id": batch.column(0), "url": batch.column(1), "text": texts, "n_chars": [len(t) for t in texts]}
         return work

@@ -100,6 +100,18 @@ def test_branches_that_repeat_over_a_site_are_cut(spark):
     assert MT.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_the_tree_alone_finds_menus_and_footers(spark):
+    def page(i):
+        menu = "".join(f"<li>Topic {i * 7 + k}</li>" for k in range(4))
+        story = "".join(f"<p>Paragraph {k} of story {i}, long enough to matter</p>" for k in range(1 + i % 6))
+        return f"<body><nav><ul>{menu}</ul></nav><div><h1>Story {i}</h1>{story}</div><footer><p>All rights</p></footer></body>", story
+
+    rows = [(i, "https://site.example/", page(i)[0]) for i in range(12)]
+    got = MT.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), by_name=False).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        i: f"Story {i}\n\n" + page(i)[1].replace("</p><p>", "\n\n")[3:-4] for i in range(12)}
+
+
 def test_copied_pages_do_not_cut_the_text_of_their_site(spark):
     page = '<body><div class="wrap"><%s><p>Story %d</p></%s></div></body>'
     rows = [(i, "https://copies.example/", page % ("section", max(i, 15), "section")) for i in range(20)]
