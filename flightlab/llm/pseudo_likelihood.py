@@ -32,8 +32,7 @@ EDGE = CLASSES  # stands beyond both ends of a text
 
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 32
-ROUNDS = 2
-MASKED = 16  # one word in so many is masked per round
+ROUNDS = 2  # each masks its share of the words, so that every word is predicted once
 BATCH = 1_024
 
 # A task numbers words anew after so many words, or so many distinct ones.
@@ -176,7 +175,7 @@ def _train_round(encoded: DataFrame, network: WindowNetwork, turn: int) -> Windo
         for batch in batches:
             joined, _ = _joined(batch.column(1))
             padded = np.concatenate([[EDGE] * 2, joined, [EDGE] * 2]).astype(np.intp)
-            places = np.random.default_rng(turn).permutation(len(joined))[:-(-len(joined) // MASKED)]
+            places = np.random.default_rng(len(joined)).permutation(len(joined))[turn::ROUNDS]
             places = places[joined[places] != EDGE]
             for at in range(0, len(places), BATCH):
                 pick = places[at:at + BATCH]
