@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlab import spec
+from flightlab.operators.moments import Moments, moments_by, total
 from flightlab.operators.split import FOLD
 from flightlab.operators.vectors import FEATURES, NORM_FEATURES, assembler, l1_normalizer
 
@@ -72,6 +74,13 @@ def ridge_regression(label: str = spec.LABEL) -> LinearRegression:
                             fitIntercept=True)
 
 
+def fit_in_one_pass(regression: LinearRegression, rows: DataFrame) -> tuple[LinearRegressionModel, Moments]:
+    """A linear regression fitted on rows that hold its vectors, and the moments it was fitted from."""
+    columns = regression.getFeaturesCol(), regression.getLabelCol()
+    found = total(moments_by(rows.withColumn("_all", F.lit("")), "_all", *columns).values())
+    return regression.fit(found.stand_in(rows.sparkSession, *columns)), found
+
+
 def plain_forest(label: str = spec.LABEL) -> RandomForestRegressor:
     """One untuned forest on unscaled vectors: 20 trees of depth 5 with 10 bins."""
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=20, maxDepth=5, maxBins=10,
@@ -108,14 +117,34 @@ def rmse_evaluator(label: str = spec.LABEL) -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
 
 
+class LinearCrossValidator(CrossValidator):
+    """Cross-validation of a linear regression whose folds are read once, for all grid points together."""
+
+    def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
+        lr, grid, k = self.getEstimator(), self.getEstimatorParamMaps(), self.getNumFolds()
+        columns = lr.getFeaturesCol(), lr.getLabelCol()
+        folds = moments_by(dataset, self.getFoldCol(), *columns)
+        scores = np.zeros((k, len(grid)))
+        for f in range(k):
+            rows = total(m for name, m in folds.items() if name != str(f)).stand_in(dataset.sparkSession, *columns).persist()
+            for i, model in lr.fitMultiple(rows, grid):
+                scores[f, i] = np.sqrt(folds[str(f)].squared_error(model.coefficients.toArray(), model.intercept))
+            rows.unpersist()
+        best = grid[int(np.argmin(scores.mean(axis=0)))]
+        model = lr.fit(total(folds.values()).stand_in(dataset.sparkSession, *columns), best)
+        return self._copyValues(CrossValidatorModel(model, [float(s) for s in scores.mean(axis=0)], stdMetrics=[
+            float(s) for s in scores.std(axis=0)]))
+
+
 def cross_validator(fam: Family, k: int, label: str = spec.LABEL, parallelism: int = 1) -> CrossValidator:
     """k-fold search over the family's grid on rows that already hold its vectors.
 
     Folds are read from the `fold` column.
     """
-    return CrossValidator(estimator=fam.pipeline.getStages()[-1], estimatorParamMaps=fam.grid,
-                          evaluator=rmse_evaluator(label), numFolds=k, foldCol=FOLD,
-                          parallelism=parallelism)
+    validator = LinearCrossValidator if fam.name == LINEAR else CrossValidator
+    return validator(estimator=fam.pipeline.getStages()[-1], estimatorParamMaps=fam.grid,
+                     evaluator=rmse_evaluator(label), numFolds=k, foldCol=FOLD,
+                     parallelism=parallelism)
 
 
 def with_vectors(fam: Family, df: DataFrame, keep: Sequence[str]) -> DataFrame:
