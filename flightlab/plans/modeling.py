@@ -18,7 +18,7 @@ from flightlab.operators import vectors as V
 from flightlab.operators.importance import permutation_importance
 from flightlab.operators.split import FOLD
 from flightlab.plans import prepare as PP
-from flightlab.plans.train import prepare_sets, train_family, training_report
+from flightlab.plans.train import prepare_sets, spread, train_family, training_report
 from flightlab.sources.models import ModelBundle
 from flightlab.sources.tables import read_csv_text, save_table
 from flightlab.sources.workspace import new_run_folder
@@ -205,7 +205,8 @@ def l1_normalize(spark: SparkSession, tables: str) -> DataFrame:
 
 def _single_fit(spark: SparkSession, tables: str, estimator, normalize: bool):
     from pyspark.ml import Pipeline
-    df = _imputed(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    df = _imputed(spark, tables)
+    df = spread(df, 1, df.count()).persist(StorageLevel.MEMORY_AND_DISK)
     feats = IM.feature_columns(df)
     stages = [V.assembler(feats)] + ([V.l1_normalizer()] if normalize else []) + [estimator]
     model = Pipeline(stages=stages).fit(df)

@@ -22,18 +22,23 @@ from flightlab.operators.metrics import regression_metrics
 from flightlab.operators.split import FOLD, assign_folds
 from flightlab.plans.preprocess import PreprocessRun
 from flightlab.sources.models import ModelBundle
-from flightlab.sources.tables import read_feature_csv, save_table
+from flightlab.sources.tables import read_csv_text, read_feature_csv, save_table
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """`df` over at least `min_partitions` tasks; left as is when it already has as many.
+# A task of a tree fit holds its rows with a count for every tree, so large sets need more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
+
+
+def spread(df: DataFrame, min_partitions: int, rows: int = 0) -> DataFrame:
+    """`df` over at least `min_partitions` tasks, and enough for its `rows`; left as is when it already has as many.
 
     Every fit passes over the training rows many times, so a set read from a few large
     files is spread once before it is persisted.
     """
-    if df.rdd.getNumPartitions() >= min_partitions:
+    wanted = max(min_partitions, -(-rows // ROWS_PER_TASK))
+    if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(min_partitions)
+    return df.repartition(wanted)
 
 
 @dataclass
@@ -60,7 +65,7 @@ def prepare_sets(spark: SparkSession, run: PreprocessRun, folder: str, k: int,
     test_raw = read_feature_csv(spark, run.test_path, strict=True).select(*run.features)
     features = IM.feature_columns(train_raw, label)
     base = assign_folds(train_raw, k, key=run.features)
-    base = spread(base, spark.sparkContext.defaultParallelism)
+    base = spread(base, spark.sparkContext.defaultParallelism, read_csv_text(spark, run.train_path).count())
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     fills = save_table(IM.fit_fill_values(base.drop(FOLD), features, label), f"{folder}/fills")
     fmap = IM.fill_map(fills)
