@@ -1,8 +1,8 @@
 """Correlation-based selection of numeric features.
 
-All correlations are computed in one aggregation over the table (one scan), with the
-online co-moment aggregates `regr_sxx`, `regr_syy` and `regr_sxy`, which are partially
-aggregated per task. The ten-row decision table is the only thing read back.
+All correlations are computed in one aggregation over the table (one scan), grouped by
+feature, with the online co-moment aggregates `regr_sxx`, `regr_syy` and `regr_sxy`, which
+are partially aggregated per task. The ten-row decision table is the only thing read back.
 """
 
 from __future__ import annotations
@@ -32,23 +32,15 @@ def label_correlation(
     fewer than two pairs or zero variance on either side. r_nulls_zero counts a null
     on either side as 0. keep is true when r is null or abs(r) >= `min_abs_r`.
     """
-    y = F.col(label)
-    aggs = []
-    for i, c in enumerate(features):
-        x = F.col(c)
-        x0, y0 = F.coalesce(x, F.lit(0.0)), F.coalesce(y, F.lit(0.0))
-        aggs += [
-            F.regr_count(y, x).alias(f"p{i}"),
-            _r(y, x).alias(f"r{i}"),
-            _r(y0, x0).alias(f"z{i}"),
-        ]
-    wide = table.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"p{i}").cast("long").alias("pairs"),
-                 F.col(f"r{i}").alias("r"), F.col(f"z{i}").alias("r_nulls_zero"))
-        for i, c in enumerate(features)
-    ])
-    out = wide.select(F.inline(rows))
+    y, x = F.col("y"), F.col("x")
+    y0, x0 = F.coalesce(y, F.lit(0.0)), F.coalesce(x, F.lit(0.0))
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x")) for i, c in enumerate(features)])
+    # Grouped by feature, ten features need no more sums than one; with all side by side this took twice as long.
+    found = table.select(F.col(label).cast("double").alias("y"), F.inline(pairs)).groupBy("i").agg(
+        F.regr_count(y, x).cast("long").alias("pairs"), _r(y, x).alias("r"), _r(y0, x0).alias("r_nulls_zero"))
+    names = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("feature")) for i, c in enumerate(features)])
+    out = table.sparkSession.range(1).select(F.inline(names)).join(F.broadcast(found), "i", "left").select(
+        "feature", F.coalesce("pairs", F.lit(0)).alias("pairs"), "r", "r_nulls_zero")
     return out.withColumn("keep", F.col("r").isNull() | (F.abs("r") >= F.lit(min_abs_r)))
 
 

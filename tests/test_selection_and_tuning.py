@@ -34,6 +34,21 @@ def test_kept_features_at_the_limit(spark):
     assert SEL.prune_features(table, kept, list(columns)).columns == [*kept, "label", "code"]
 
 
+def test_more_features_need_no_more_sums(spark):
+    table = spark.createDataFrame([(1.0, 2.0, 3.0)], "a double, b double, label double")
+
+    def sums(features):
+        return SEL.label_correlation(table, features, "label")._jdf.queryExecution().analyzed().toString().count("regr_s")
+
+    assert sums(["a", "b"]) == sums(["a"]) > 0
+
+
+def test_correlations_without_rows(spark):
+    table = spark.createDataFrame([], "a double, b double, label double")
+    rows = SEL.label_correlation(table, ["a", "b"], "label").collect()
+    assert [(r["feature"], r["pairs"], r["r"], r["keep"]) for r in rows] == [("a", 0, None, True), ("b", 0, None, True)]
+
+
 def test_the_label_is_no_feature(spark, tables):
     table = PP.pruned_feature_table(spark, tables)
     features = IM.feature_columns(table)
