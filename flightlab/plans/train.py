@@ -55,17 +55,19 @@ class TrainingSets:
 
 
 def prepare_sets(spark: SparkSession, run: PreprocessRun, folder: str, k: int,
-                 label: str = spec.LABEL) -> TrainingSets:
+                 label: str = spec.LABEL, many_passes: bool = True) -> TrainingSets:
     """Read both sets strictly, add folds, learn fill values on train rows, fill.
 
     The parsed train rows are persisted once with their fold; fill values are learned
     from that copy, and the fill is a projection over it, so the CSV is parsed once.
+    Rows for fits with `many_passes` are dealt to tasks of limited size, which shuffles them.
     """
     train_raw = read_feature_csv(spark, run.train_path, strict=True).select(*run.features)
     test_raw = read_feature_csv(spark, run.test_path, strict=True).select(*run.features)
     features = IM.feature_columns(train_raw, label)
     base = assign_folds(train_raw, k, key=run.features)
-    base = spread(base, spark.sparkContext.defaultParallelism, read_csv_text(spark, run.train_path).count())
+    held = read_csv_text(spark, run.train_path).count() if many_passes else 0
+    base = spread(base, spark.sparkContext.defaultParallelism, held)
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     fills = save_table(IM.fit_fill_values(base.drop(FOLD), features, label), f"{folder}/fills")
     fmap = IM.fill_map(fills)
@@ -101,14 +103,17 @@ def train_family(spark: SparkSession, run: PreprocessRun, name: str, folder: str
     k = MD.FOLDS[name]
     if parallelism is None:
         parallelism = MD.TUNING_PARALLELISM
-    sets = prepare_sets(spark, run, folder, k, label)
+    one_pass = name == MD.LINEAR  # linear tuning reads its rows once, whatever the grid
+    sets = prepare_sets(spark, run, folder, k, label, many_passes=not one_pass)
     try:
         kw = dict(grid)
         if name == MD.LINEAR:
             kw["normalize"] = normalize
         fam = MD.family(name, sets.features, label=label, **kw)
         # Filling, assembling and scaling learn nothing during tuning: they run once, not per fit.
-        vectors = MD.with_vectors(fam, sets.train, [label, FOLD]).persist(StorageLevel.MEMORY_AND_DISK)
+        vectors = MD.with_vectors(fam, sets.train, [label, FOLD])
+        if not one_pass:
+            vectors.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tuned = MD.cross_validator(fam, k, label, parallelism).fit(vectors)
         finally:
