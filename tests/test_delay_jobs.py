@@ -133,3 +133,14 @@ def test_percentiles_keep_their_rank_error_in_any_order(spark, scratch, monkeypa
             assert sum(d < value for d in delays) / len(delays) <= q + 0.01 <= sum(d <= value for d in delays) / len(delays) + 0.02
     assert len([f for f in os.listdir(f"{scratch}/summaries") if f.startswith("summaries")]) == 1
     assert store.read().groupBy("Dest", "month").count().where("count > 1").isEmpty()
+
+
+def test_changes_are_added_up_once_for_all_totals(spark):
+    # A flight without a taxi time has no airport here, and its second change no time.
+    events = spark.createDataFrame([("A", 5.0, 1), ("A", 1445.0, 1), ("A", 1445.0, -1), ("A", 1450.0, 1), ("", None, -1), ("B", 7.5, 1)],
+                                   "_at string, _minute double, _change int")
+    totals = Q.running_totals(events)
+    assert {(r["_at"], r["_minute"]): r["_total"] for r in totals.collect() if r["_minute"] is not None} == {
+        ("A", 5.0): 1, ("A", 1445.0): 1, ("A", 1450.0): 2, ("B", 7.5): 1}
+    # Both uses of the sums share one shuffle only if neither filters its input.
+    assert "isnotnull(FLOOR(" not in totals._jdf.queryExecution().optimizedPlan().toString()
